@@ -38,9 +38,10 @@ def nearest(points: DataFrame, locations: DataFrame,
     ref = locations.select(F.collect_list(F.struct(
         F.col("location_id").alias("location_id"), F.col("code").alias("code"),
         F.col("lat").alias("lat"), F.col("lon").alias("lon"))).alias("locs")).scalar()
-    scored = points.select(
+    with_ref = points.select("report_id", "lat", "lon", ref.alias("_ref"))
+    scored = with_ref.select(
         "report_id", "lat", "lon",
-        F.array_min(F.transform(ref, lambda a: F.struct(
+        F.array_min(F.transform("_ref", lambda a: F.struct(
             haversine_km(F.col("lat"), F.col("lon"), a["lat"], a["lon"]).alias("d"),
             a["location_id"].alias("location_id"), a["code"].alias("code")))).alias("best"))
     return scored.select("report_id", "lat", "lon", F.col("best.location_id").alias("location_id"),

@@ -76,7 +76,7 @@ def severity_model(chosen: DataFrame, parts: DataFrame, workspace: str) -> DataF
     """Random forest over findings features; tests on reports whose number is a multiple of 5."""
     feats = severity_features(chosen, parts)
     num = F.regexp_extract("report_id", r"^R(\d+)", 1)
-    feats = feats.withColumn("is_test", (num != "") & (F.try_cast(num, "long") % 5 == 0))
+    feats = feats.withColumn("is_test", (num != "") & (num.try_cast("long") % 5 == 0))
     feature_cols = [c for c in feats.columns if c not in ("report_id", "severity", "is_test")]
     label = StringIndexer(inputCol="severity", outputCol="label", handleInvalid="keep").fit(feats)
     vec = VectorAssembler(inputCols=feature_cols, outputCol="features")

@@ -16,6 +16,7 @@ micro-batches, then stops; a run with nothing new writes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -80,21 +81,38 @@ def stage_stream(spark: SparkSession, feed_dir: str, glob: str | None = None,
     return reader.parquet(feed_dir).select(*stage_ops.LISTING_COLUMNS)
 
 
+def _run_stream(writer, max_batches: int | None):
+    """Run to completion with availableNow, or stop after ``max_batches`` committed batches."""
+    if not max_batches:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        return q
+    q = writer.trigger(processingTime="100 milliseconds").start()
+    try:
+        while q.isActive:
+            progress = q.lastProgress
+            if progress and progress["batchId"] + 1 >= max_batches:
+                break
+            time.sleep(0.1)
+    finally:
+        q.stop()
+    if q.exception():
+        raise q.exception()
+    return q
+
+
 def run_ingest(spark: SparkSession, feed_dir: str, tables: DocumentTables, url_key: str,
                url_expires: dt.datetime, glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> int:
+               max_files_per_trigger: int | None = None, max_batches: int | None = None) -> int:
     """T1: append newly registered versions to the raw catalog. Returns micro-batches run."""
     versions = stage_stream(spark, feed_dir, glob, max_files_per_trigger).dropDuplicates(
         stage_ops.VERSION_KEY)
     rows = stage_ops.raw_catalog_rows(versions, url_key, url_expires)
-    q = (rows.writeStream.format("parquet")
-         .option("checkpointLocation", tables.ingest_checkpoint)
-         .option("path", tables.raw_catalog)
-         .outputMode("append")
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination()
-    return _batches_with_data(q)
+    writer = (rows.writeStream.format("parquet")
+              .option("checkpointLocation", tables.ingest_checkpoint)
+              .option("path", tables.raw_catalog)
+              .outputMode("append"))
+    return _batches_with_data(_run_stream(writer, max_batches))
 
 
 def _batches_with_data(q) -> int:
@@ -114,19 +132,16 @@ def parse_batch(batch: DataFrame, batch_id: int, stage: DataFrame, tables: Docum
 
 
 def run_parse(spark: SparkSession, stage: DataFrame, tables: DocumentTables,
-              max_files_per_trigger: int | None = None) -> int:
+              max_files_per_trigger: int | None = None, max_batches: int | None = None) -> int:
     """T2: parse raw catalog rows appended since the last run. Returns micro-batches run."""
     reader = spark.readStream.schema(RAW_CATALOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.parquet(tables.raw_catalog)
-    q = (raw.writeStream
-         .foreachBatch(lambda df, bid: parse_batch(df, bid, stage, tables))
-         .option("checkpointLocation", tables.parse_checkpoint)
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination()
-    return _batches_with_data(q)
+    writer = (raw.writeStream
+              .foreachBatch(lambda df, bid: parse_batch(df, bid, stage, tables))
+              .option("checkpointLocation", tables.parse_checkpoint))
+    return _batches_with_data(_run_stream(writer, max_batches))
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -167,7 +182,8 @@ def read_quarantine(spark: SparkSession, tables: DocumentTables) -> DataFrame:
         "file_name", "last_modified", "file_size", "reason", "error")
 
 
-def publish_registrations(listing: DataFrame, feed_dir: str, versions_per_file: int) -> int:
+def publish_registrations(listing: DataFrame, feed_dir: str, versions_per_file: int,
+                          mode: str = "overwrite") -> int:
     """Write the stage's registered versions as a feed of files of at most N versions each.
 
     Versions are numbered densely in registration order without a single-partition window:
@@ -193,5 +209,5 @@ def publish_registrations(listing: DataFrame, feed_dir: str, versions_per_file:
     blocks = numbered.withColumn("feed_block", F.floor(F.col("seq") / versions_per_file)).drop("seq")
     (blocks.repartition("feed_block")
      .withColumn("content", F.lit(None).cast("binary"))
-     .write.mode("overwrite").partitionBy("feed_block").parquet(feed_dir))
+     .write.mode(mode).partitionBy("feed_block").parquet(feed_dir))
     return blocks.select("feed_block").distinct().count()
