@@ -9,9 +9,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEVERITIES = ["MINOR", "SUBSTANTIAL", "DESTROYED", "NONE"]
-
-
 def arrival_delay_model(flights: DataFrame, workspace: str) -> DataFrame:
     """Linear model of arrival delay; trains on 2018-2019, tests on 2020.
 

@@ -21,7 +21,6 @@ DIRECTORY_INSTANT = dt.datetime(2025, 4, 1, tzinfo=UTC)
 FIRST_REFRESH = dt.datetime(2025, 1, 7, tzinfo=UTC)
 LAST_REFRESH = dt.datetime(2025, 4, 1, tzinfo=UTC)
 INGEST_POSITION = dt.datetime(2025, 3, 1, tzinfo=UTC)
-LATE_AFTER = dt.timedelta(days=7)
 
 
 # ---------------------------------------------------------------- streaming steps
@@ -187,19 +186,12 @@ def scoped_file_url(spark: SparkSession, root: str) -> DataFrame:
         F.col("relative_path"), common.url_key(spark), common.url_expires(spark)).alias("file_url"))
 
 
-def _alter_last_char(c):
-    last = F.substring(c, -1, 1)
-    return F.concat(F.expr("substring({0}, 1, length({0}) - 1)".format(c._jc.toString())),
-                    F.when(last == F.lit("x"), F.lit("y")).otherwise(F.lit("x")))
-
-
 def verify_file_urls(spark: SparkSession, root: str) -> DataFrame:
     """Each path's URL and three altered copies, checked before any file is opened."""
     key, expires = common.url_key(spark), common.url_expires(spark)
     paths = src.stage_listing(spark, root).select("relative_path").distinct()
     p = F.col("relative_path")
     original = urls.build_file_url(p, key, expires)
-    parts = F.regexp_extract(original, r"^(stage://[^/?]+/)([^?]*)(\?expires=[0-9]+&sig=)([0-9a-f]+)$", 0)
     past = dt.datetime(2000, 1, 1, tzinfo=UTC)
     changed_path = F.concat(
         F.regexp_extract(original, r"^(stage://[^/?]+/)", 1),
@@ -210,7 +202,7 @@ def verify_file_urls(spark: SparkSession, root: str) -> DataFrame:
     changed_sig = F.concat(F.expr("substring(u, 1, length(u) - 1)"),
                            F.when(sig_char == "0", F.lit("1")).otherwise(F.lit("0")))
     expired = urls.build_file_url(p, key, past)
-    cands = paths.select(p, original.alias("u"), parts.alias("_ok")).select(
+    cands = paths.select(p, original.alias("u")).select(
         "relative_path",
         F.explode(F.array(
             F.struct(F.lit("original").alias("kind"), F.col("u").alias("url")),
