@@ -28,6 +28,7 @@ INGEST_POSITION = dt.datetime(2025, 3, 1, tzinfo=UTC)
 def ingest_file_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stage's registered versions into a new append-only raw file catalog."""
     tables = flow.DocumentTables(sess.new_workspace(spark, "ingest"))
+    flow.declare_raw_catalog(spark, tables)
     flow.run_ingest(spark, root, tables, common.url_key(spark), common.url_expires(spark),
                     glob="staged_files.parquet")
     return flow.read_raw_catalog(spark, tables)

@@ -63,6 +63,20 @@ class DocumentTables:
         return f"{self.root}/_checkpoints/parse"
 
 
+def declare_raw_catalog(spark: SparkSession, tables: DocumentTables,
+                        name: str = "raw_file_catalog") -> None:
+    """Declare the raw catalog as a typed table over its folder, with a default load time.
+
+    SQL writers that leave ``insert_ts`` out get the load time. The ingest stream writes the
+    same folder through its sink; the declaration only gives SQL users the table.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} (file_name STRING, file_url STRING, file_size BIGINT, "
+        "last_modified TIMESTAMP, insert_ts TIMESTAMP DEFAULT current_timestamp()) "
+        f"USING parquet LOCATION '{tables.raw_catalog}'")
+
+
 FEED_SCHEMA = T.StructType(STAGE_SCHEMA.fields + [T.StructField("feed_block", T.LongType())])
 
 
