@@ -11,10 +11,6 @@ EARTH_RADIUS_KM = 6371.0088
 MAX_REFERENCE_LOCATIONS = 100_000
 
 
-class TooManyLocations(ValueError):
-    pass
-
-
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     rad = F.lit(3.141592653589793 / 180.0)
     dlat = (lat2 - lat1) * rad
@@ -27,14 +23,13 @@ def nearest(points: DataFrame, locations: DataFrame,
             max_locations: int = MAX_REFERENCE_LOCATIONS) -> DataFrame:
     """For each point (report_id, lat, lon), the nearest location and its distance.
 
-    The reference locations are checked against ``max_locations`` and then attached to
-    every point as one array value through a scalar subquery, so the points are never
-    shuffled or joined; each task scans the array for its points. Ties go to the smaller
-    location_id.
+    Up to ``max_locations`` (checked by counting), the locations are attached to every point
+    as one array value through a scalar subquery, so the points are never shuffled or
+    joined; each task scans the array for its points. Beyond the bound the exact banded
+    search of :func:`nearest_banded` is used. Ties go to the smaller location_id.
     """
-    n = locations.count()
-    if n > max_locations:
-        raise TooManyLocations(f"{n} reference locations exceed the bound of {max_locations}")
+    if locations.count() > max_locations:
+        return nearest_banded(points, locations)
     ref = locations.select(F.collect_list(F.struct(
         F.col("location_id").alias("location_id"), F.col("code").alias("code"),
         F.col("lat").alias("lat"), F.col("lon").alias("lon"))).alias("locs")).scalar()
@@ -46,3 +41,42 @@ def nearest(points: DataFrame, locations: DataFrame,
             a["location_id"].alias("location_id"), a["code"].alias("code")))).alias("best"))
     return scored.select("report_id", "lat", "lon", F.col("best.location_id").alias("location_id"),
                          F.col("best.code").alias("code"), F.col("best.d").alias("distance_km"))
+
+
+def nearest_banded(points: DataFrame, locations: DataFrame, band_deg: float = 1.0) -> DataFrame:
+    """Exact nearest location without shipping the location list to every task.
+
+    Locations and points fall into latitude bands of ``band_deg`` degrees. A point first
+    looks at locations within ``k`` bands of its own (an equi-join on the band number); any
+    location outside those bands is at least ``k * band_deg`` degrees of latitude away, so
+    a candidate nearer than that great-circle distance is final. Points without a final
+    answer widen ``k`` (doubling) until every band is searched.
+    """
+    rad = 3.141592653589793 / 180.0
+    n_bands = int(180 / band_deg) + 1
+    band = F.floor((F.col("lat") + 90) / band_deg).cast("int")
+    locs = locations.select(band.alias("band"), F.col("location_id").alias("l_id"),
+                            F.col("code").alias("l_code"), F.col("lat").alias("l_lat"),
+                            F.col("lon").alias("l_lon"))
+    pending = points.select("report_id", "lat", "lon", band.alias("p_band"))
+    done = None
+    k = 1
+    while True:
+        final = k >= n_bands
+        reach = F.sequence(F.col("p_band") - k, F.col("p_band") + k)
+        cand = pending.select("*", F.explode(reach).alias("band")).join(locs, "band")
+        best = cand.groupBy("report_id", "lat", "lon").agg(F.min(F.struct(
+            haversine_km(F.col("lat"), F.col("lon"), F.col("l_lat"), F.col("l_lon")).alias("d"),
+            F.col("l_id").alias("location_id"), F.col("l_code").alias("code"))).alias("b"))
+        bound = F.lit(EARTH_RADIUS_KM * k * band_deg * rad)
+        ok = best.where(F.lit(final) | (F.col("b.d") < bound)).select(
+            "report_id", "lat", "lon", F.col("b.location_id").alias("location_id"),
+            F.col("b.code").alias("code"), F.col("b.d").alias("distance_km")).checkpoint(eager=True)
+        done = ok if done is None else done.unionByName(ok)
+        if final:
+            return done
+        pending = pending.join(ok.select("report_id", "lat", "lon"), ["report_id", "lat", "lon"],
+                               "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
+            return done
+        k *= 2

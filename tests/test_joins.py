@@ -44,6 +44,7 @@ def test_nearest_matches_brute_force(spark, data_dir):
     pdf = spark.createDataFrame(pts, "report_id string, lat double, lon double")
     ldf = spark.createDataFrame(loc[["location_id", "code", "lat", "lon"]])
     got = {r.report_id: (r.location_id, r.distance_km) for r in geo.nearest(pdf, ldf).collect()}
+    banded = {r.report_id: (r.location_id, r.distance_km) for r in geo.nearest(pdf, ldf, max_locations=0).collect()}
 
     def hav(a, b, c, d):
         p = math.pi / 180
@@ -52,3 +53,4 @@ def test_nearest_matches_brute_force(spark, data_dir):
     for rid, la, lo in pts:
         best = min(((hav(la, lo, r.lat, r.lon), r.location_id) for r in loc.itertuples()))
         assert got[rid][0] == best[1] and abs(got[rid][1] - best[0]) < 1e-6
+        assert banded[rid][0] == best[1] and abs(banded[rid][1] - best[0]) < 1e-6
