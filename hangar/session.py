@@ -32,15 +32,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their tables, stream checkpoints and lineage cuts there, so that a lost
-    executor never takes state with it. The folder must be set by whoever runs the job.
+    executor never takes state with it. When the session names no such folder, one is
+    made below the session's warehouse location (the place managed tables go, shared by
+    the cluster) and registered as the checkpoint folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            root = f"{warehouse}/_hangar_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
