@@ -86,17 +86,26 @@ def with_payload(shaped: DataFrame) -> DataFrame:
     )
 
 
-def attach_content(raw_catalog: DataFrame, stage: DataFrame) -> DataFrame:
+# Most version keys a catalog batch may have for its key list to be broadcast to the stage
+# scan (two columns per key, a few tens of megabytes at the bound).
+MAX_BROADCAST_KEYS = 500_000
+
+
+def attach_content(raw_catalog: DataFrame, stage: DataFrame,
+                   max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Join each raw catalog row to the bytes of the same file version.
 
-    A version is identified by path and modified time. Exact copies in the stage history are
-    collapsed with a map-side partial aggregate; the collapsed side is hash-partitioned on
-    the version key, which the join reuses, so the bytes cross the network once.
+    A version is identified by path and modified time. When the catalog rows are few (a
+    micro-batch; counted against ``max_broadcast_keys``), their keys are broadcast to the
+    stage scan so only those files' bytes leave the scan. Exact copies are then collapsed
+    on the version key with a map-side partial aggregate, and the final join reuses that
+    partitioning, so the bytes cross the network once.
     """
-    content = (
-        stage.select(F.col("relative_path").alias("file_name"), "last_modified", "content")
-        .dropDuplicates(["file_name", "last_modified"])
-    )
+    content = stage.select(F.col("relative_path").alias("file_name"), "last_modified", "content")
+    keys = raw_catalog.select("file_name", "last_modified")
+    if keys.count() <= max_broadcast_keys:
+        content = content.join(F.broadcast(keys.distinct()), ["file_name", "last_modified"], "left_semi")
+    content = content.dropDuplicates(["file_name", "last_modified"])
     return raw_catalog.join(content, ["file_name", "last_modified"], "left")
 
 
