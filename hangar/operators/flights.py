@@ -37,10 +37,11 @@ def with_period(df: DataFrame, date_col: str = "fl_date") -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, keys: list[str] = PARTITION_KEYS) -> None:
     """Write ``df`` as Parquet folders ``year=/quarter=/month=``.
 
-    Rows are shuffled on the partition keys first so each folder is written by few tasks
-    (few, large files); AQE splits a skewed month across tasks.
+    Rows are rebalanced on the partition keys first, so each folder is written by few tasks
+    (few, large files), while adaptive execution still splits a month that holds a large
+    share of the rows across several tasks instead of leaving it to one.
     """
-    (df.repartition(*keys)
+    (df.hint("rebalance", *keys)
        .write.mode("overwrite")
        .partitionBy(*keys)
        .parquet(path))

@@ -163,7 +163,7 @@ def stage_refresh(spark: SparkSession, root: str) -> DataFrame:
     ws = sess.new_workspace(spark, "stage-refresh")
     listing = src.stage_listing(spark, root)
     changes = stage_ops.refresh_changes(listing, FIRST_REFRESH, LAST_REFRESH)
-    (changes.repartition("refreshed_at").write.mode("overwrite")
+    (changes.hint("rebalance", "refreshed_at").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("refreshed_at").parquet(f"{ws}/changes"))
     stage_ops.directory_at(listing, LAST_REFRESH).write.mode("overwrite").parquet(f"{ws}/snapshot")

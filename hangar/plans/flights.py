@@ -82,7 +82,7 @@ def summary_refresh(spark: SparkSession, root: str) -> DataFrame:
     table = f"{ws}/quarterly_summary"
 
     def write_summary(rows: DataFrame) -> None:
-        (fl.period_stats(rows).repartition("year", "quarter").write.mode("overwrite")
+        (fl.period_stats(rows).hint("rebalance", "year", "quarter").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "quarter").parquet(table))
 

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC clock, adaptive execution with skew handling, Arrow
-# batches small enough that a batch of PDF bytes fits comfortably in a Python worker.
+# batches small enough that a batch of PDF bytes fits comfortably in a Python worker, and
+# streaming state kept in RocksDB (on local disk, checkpointed) rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
