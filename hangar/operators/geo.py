@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0088
-# Upper bound on the reference locations shipped to every task as one array value. A
+# Upper bound on the known locations shipped to every task as one array value. A
 # location row is four fields, so the bound keeps the value under a few megabytes.
-MAX_REFERENCE_LOCATIONS = 100_000
+MAX_SHIPPED_LOCATIONS = 100_000
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -20,7 +20,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 
 def nearest(points: DataFrame, locations: DataFrame,
-            max_locations: int = MAX_REFERENCE_LOCATIONS) -> DataFrame:
+            max_locations: int = MAX_SHIPPED_LOCATIONS) -> DataFrame:
     """For each point (report_id, lat, lon), the nearest location and its distance.
 
     Up to ``max_locations`` (checked by counting), the locations are attached to every point

@@ -188,27 +188,24 @@ def scoped_file_url(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_file_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Each path's URL and three altered copies, checked before any file is opened."""
+    """Each path's URL and three altered copies (one character of the path, one character of
+    the signature, an expiry in the past), checked before any file is opened."""
     key, expires = common.url_key(spark), common.url_expires(spark)
+    p, u = F.col("relative_path"), F.col("u")
+    altered_path = F.concat(F.expr("substring(relative_path, 1, length(relative_path) - 1)"),
+                            F.when(F.substring(p, -1, 1) == "x", F.lit("y")).otherwise(F.lit("x")))
+    path_changed = F.concat(F.regexp_extract(u, r"^(stage://[^/?]+/)", 1), F.url_encode(altered_path),
+                            F.regexp_extract(u, r"(\?expires=.*)$", 1))
+    signature_changed = F.concat(F.expr("substring(u, 1, length(u) - 1)"),
+                                 F.when(F.substring(u, -1, 1) == "0", F.lit("1")).otherwise(F.lit("0")))
+    expired = urls.build_file_url(p, key, dt.datetime(2000, 1, 1, tzinfo=UTC))
     paths = src.stage_listing(spark, root).select("relative_path").distinct()
-    p = F.col("relative_path")
-    original = urls.build_file_url(p, key, expires)
-    past = dt.datetime(2000, 1, 1, tzinfo=UTC)
-    changed_path = F.concat(
-        F.regexp_extract(original, r"^(stage://[^/?]+/)", 1),
-        F.url_encode(F.concat(F.expr("substring(relative_path, 1, length(relative_path) - 1)"),
-                              F.when(F.substring(p, -1, 1) == "x", F.lit("y")).otherwise(F.lit("x")))),
-        F.regexp_extract(original, r"(\?expires=.*)$", 1))
-    sig_char = F.substring(original, -1, 1)
-    changed_sig = F.concat(F.expr("substring(u, 1, length(u) - 1)"),
-                           F.when(sig_char == "0", F.lit("1")).otherwise(F.lit("0")))
-    expired = urls.build_file_url(p, key, past)
-    cands = paths.select(p, original.alias("u")).select(
+    cands = paths.select(p, urls.build_file_url(p, key, expires).alias("u")).select(
         "relative_path",
         F.explode(F.array(
-            F.struct(F.lit("original").alias("kind"), F.col("u").alias("url")),
-            F.struct(F.lit("path_changed").alias("kind"), changed_path.alias("url")),
-            F.struct(F.lit("signature_changed").alias("kind"), changed_sig.alias("url")),
+            F.struct(F.lit("original").alias("kind"), u.alias("url")),
+            F.struct(F.lit("path_changed").alias("kind"), path_changed.alias("url")),
+            F.struct(F.lit("signature_changed").alias("kind"), signature_changed.alias("url")),
             F.struct(F.lit("expired").alias("kind"), expired.alias("url")),
         )).alias("t"))
     return cands.select("relative_path", F.col("t.kind").alias("kind"),

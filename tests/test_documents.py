@@ -6,7 +6,7 @@ from hangar.plans import documents
 from test_text import python_shape
 
 
-def test_text_shape_matches_python_reference(spark, data_dir):
+def test_text_shape_matches_python_rules(spark, data_dir):
     root = f"{data_dir}/odd"
     files = pd.read_parquet(f"{root}/staged_files.parquet").drop_duplicates(["relative_path", "registered_at"])
     expected = {}
