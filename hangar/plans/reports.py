@@ -25,14 +25,25 @@ DOCUMENT_COLUMNS = ["report_id", "file_name", "file_url", "file_size", "last_mod
 SUMMARY_COLUMNS = ["ontime_year", "ontime_quarter", "flights_cnt", "avg_arr_delay"]
 PERIOD_YEAR, PERIOD_QUARTER = 2019, "Q1"
 PERIOD_START, PERIOD_END = dt.date(2019, 1, 1), dt.date(2019, 4, 1)
+LAKE_DATABASE = "hangar_lake"
 
 
 def stored_period_flights(spark: SparkSession, root: str) -> DataFrame:
-    """The flight table laid out in its stored year/quarter/month partitions (built once)."""
-    path = sess.shared_path(spark, f"flights_by_stored_period-{common._tag(root)}")
-    if not sess.path_exists(spark, f"{path}/_SUCCESS"):
-        fl.write_partitioned(src.flights(spark, root), path)
-    return fl.read_partitioned(spark, path)
+    """The flight table laid out in its stored year/quarter/month partitions (built once).
+
+    The layout is registered as a catalog table with its partitions recorded, so a query
+    that filters on year and quarter lists only those folders instead of the whole table.
+    """
+    tag = common._tag(root)
+    name = f"{LAKE_DATABASE}.flights_by_stored_period_{tag}"
+    if not spark.catalog.tableExists(name):
+        path = sess.shared_path(spark, f"flights_by_stored_period-{tag}")
+        if not sess.path_exists(spark, f"{path}/_SUCCESS"):
+            fl.write_partitioned(src.flights(spark, root), path)
+        src.register_partitioned(spark, LAKE_DATABASE, sess.shared_path(spark, "lake.db"),
+                                 f"flights_by_stored_period_{tag}", path, src.FLIGHTS_SCHEMA,
+                                 fl.PARTITION_KEYS)
+    return spark.table(name)
 
 
 def attach_summary(documents: DataFrame, summary: DataFrame) -> DataFrame:

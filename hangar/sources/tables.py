@@ -128,3 +128,21 @@ def txn_json(spark: SparkSession, root: str) -> DataFrame:
 
 def task_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "task_runs").select(*TASK_RUNS_SCHEMA.fieldNames())
+
+
+def register_partitioned(spark: SparkSession, database: str, database_location: str, table: str,
+                         path: str, schema: T.StructType, partition_keys: list[str]) -> str:
+    """Declare Parquet folders at ``path`` as a partitioned catalog table and record its
+    partitions, so that queries filtering on the keys list only the matching folders.
+
+    Returns the qualified table name.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{database_location}'")
+    name = f"{database}.{table}"
+    data_cols = [f for f in schema.fields if f.name not in partition_keys]
+    key_cols = [schema[k] for k in partition_keys]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + key_cols)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+              f"PARTITIONED BY ({', '.join(partition_keys)}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return name
