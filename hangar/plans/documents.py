@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hangar import session as sess
 from hangar.functions import text, urls
 from hangar.operators import documents as docs
+from hangar.operators import ordering
 from hangar.plans import common
 from hangar.sources import stage as stage_ops
 from hangar.sources import tables as src
@@ -312,27 +313,14 @@ def media_reupload_audit(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog views and audits
 
 def catalog_browse_newest(spark: SparkSession, root: str) -> DataFrame:
-    """Processed catalog newest load first, with its position.
-
-    The rank comes from a global sort (range-partitioned, so it spreads over the cluster);
-    dense positions are then assigned from per-partition counts instead of a window over
-    one partition.
-    """
+    """Processed catalog newest load first (still running, i.e. null, first), with positions
+    from a distributed sort rather than a window over one partition."""
     cat = common.processed_catalog(spark, root).select(
         "file_name", "last_modified", "insert_ts", "report_id", "page_count")
-    return _ranked(cat)
-
-
-def _ranked(cat: DataFrame) -> DataFrame:
-    ordered = cat.orderBy(F.desc_nulls_first("insert_ts"), "file_name", "last_modified") \
-        .withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first_mid"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "first_mid", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
-    return ordered.join(F.broadcast(offsets), "_pid").select(
-        (F.col("offset") + F.col("_mid") - F.col("first_mid") + 1).cast("bigint").alias("rank"),
-        "file_name", "last_modified", "insert_ts", "report_id", "page_count")
+    ranked = ordering.with_positions(
+        cat, [F.desc_nulls_first("insert_ts"), "file_name", "last_modified"], "_pos")
+    return ranked.select((F.col("_pos") + 1).cast("bigint").alias("rank"),
+                         "file_name", "last_modified", "insert_ts", "report_id", "page_count")
 
 
 def document_header_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -19,11 +19,12 @@ import datetime as dt
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hangar.operators import documents as docs
+from hangar.operators import ordering
 from hangar.sources import stage as stage_ops
 from hangar.sources.tables import STAGE_SCHEMA
 
@@ -200,26 +201,13 @@ def publish_registrations(listing: DataFrame, feed_dir: str, versions_per_file:
                           mode: str = "overwrite") -> int:
     """Write the stage's registered versions as a feed of files of at most N versions each.
 
-    Versions are numbered densely in registration order without a single-partition window:
-    the sorted data gets per-partition row counts (one small row per partition), whose
-    running sums give each partition's first number. Each block of N numbers is written to
+    Versions are numbered densely in registration order (see
+    :func:`hangar.operators.ordering.with_positions`). Each block of N numbers is written to
     its own folder, so a file stream with one file per trigger reads at most N versions per
     micro-batch. Returns the number of files written.
     """
     versions = stage_ops.file_versions(listing)
-    ordered = versions.sortWithinPartitions("registered_at", "relative_path") \
-        .repartitionByRange("registered_at", "relative_path") \
-        .sortWithinPartitions("registered_at", "relative_path") \
-        .withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id()) \
-        .checkpoint(eager=True)
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first_mid"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "first_mid",
-                            F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
-    numbered = ordered.join(F.broadcast(offsets), "_pid").select(
-        *stage_ops.LISTING_COLUMNS,
-        (F.col("offset") + F.col("_mid") - F.col("first_mid")).alias("seq"))
+    numbered = ordering.with_positions(versions, ["registered_at", "relative_path"], "seq")
     blocks = numbered.withColumn("feed_block", F.floor(F.col("seq") / versions_per_file)).drop("seq")
     (blocks.repartition("feed_block")
      .withColumn("content", F.lit(None).cast("binary"))
