@@ -119,10 +119,17 @@ def _run_stream(writer, max_batches: int | None):
 def run_ingest(spark: SparkSession, feed_dir: str, tables: DocumentTables, url_key: str,
                url_expires: dt.datetime, glob: str | None = None,
                max_files_per_trigger: int | None = None, max_batches: int | None = None) -> int:
-    """T1: append newly registered versions to the raw catalog. Returns micro-batches run."""
+    """T1: append newly registered versions to the raw catalog. Returns micro-batches run.
+
+    With ``max_files_per_trigger`` each micro-batch is bounded, and its catalog rows (a few
+    hundred bytes each) are written as one file, so a downstream stream taking one file per
+    trigger sees exactly one ingest batch per micro-batch.
+    """
     versions = stage_stream(spark, feed_dir, glob, max_files_per_trigger).dropDuplicates(
         stage_ops.VERSION_KEY)
     rows = stage_ops.raw_catalog_rows(versions, url_key, url_expires)
+    if max_files_per_trigger:
+        rows = rows.coalesce(1)
     writer = (rows.writeStream.format("parquet")
               .option("checkpointLocation", tables.ingest_checkpoint)
               .option("path", tables.raw_catalog)

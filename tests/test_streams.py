@@ -57,3 +57,20 @@ def test_backlog_batches_are_bounded(spark, data_dir):
     n = flow.run_ingest(spark, f"{ws}/feed", tables, common.url_key(spark), common.url_expires(spark),
                         max_files_per_trigger=1)
     assert n == n_files
+
+
+def test_cycle_logs_each_step_and_skips_after_failure(spark):
+    log = f"{sess.new_workspace(spark, 'test-cycle')}/run_log"
+    ran = []
+
+    def failing():
+        raise RuntimeError("parse failed: bad stream")
+    ok = streams.run_cycle(spark, [("DOCS_T1_INGEST", lambda: ran.append(1)),
+                                   ("DOCS_T2_PARSE", failing),
+                                   ("DOCS_T3_PUBLISH", lambda: ran.append(3))], log)
+    assert ok is False and ran == [1]
+    rows = {r.name: r for r in spark.read.parquet(log).collect()}
+    assert [rows[n].state for n in ("DOCS_T1_INGEST", "DOCS_T2_PARSE", "DOCS_T3_PUBLISH")] == \
+        ["SUCCEEDED", "FAILED", "SKIPPED"]
+    assert "parse failed" in rows["DOCS_T2_PARSE"].error_message
+    assert rows["DOCS_T3_PUBLISH"].query_start_time is None
