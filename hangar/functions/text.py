@@ -44,6 +44,7 @@ def clean_lines(text: Column) -> Column:
 
 
 def header_lines(lines: Column, n: int = HEADER_LINES) -> Column:
+    """The first ``n`` clean lines."""
     return F.slice(lines, 1, n)
 
 
@@ -54,6 +55,7 @@ def uncapped_body(lines: Column, n: int = HEADER_LINES) -> Column:
 
 
 def capped_body(lines: Column, n: int = HEADER_LINES, cap: int = BODY_CHAR_CAP) -> Column:
+    """The body cut to its first ``cap`` characters."""
     return F.substring(uncapped_body(lines, n), 1, cap)
 
 
@@ -94,6 +96,7 @@ def file_extension(path: Column) -> Column:
 
 
 def media_kind(path: Column) -> Column:
+    """'image', 'video', 'pdf' or 'other' by the file extension, any case."""
     ext = file_extension(path)
     return (
         F.when(ext.isin("jpg", "jpeg", "png"), F.lit("image"))

@@ -67,6 +67,7 @@ def url_parts(url: Column) -> Column:
 
 
 def url_path(url: Column) -> Column:
+    """The path a URL names (null for a malformed URL)."""
     return url_parts(url)["path"]
 
 

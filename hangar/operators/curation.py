@@ -77,6 +77,7 @@ COVERAGE_PATHS = [
 
 
 def clean_report_id(c: Column) -> Column:
+    """Report ids compare trimmed and upper-cased."""
     return F.upper(F.trim(c))
 
 
@@ -190,6 +191,7 @@ def parse_txn(txn_feed: DataFrame) -> DataFrame:
 
 
 def txn_records(txns: DataFrame) -> DataFrame:
+    """Typed transaction table: report id, time, kind and batch, item and approval counts."""
     t = F.col("t")
     items = F.transform(F.coalesce(t["batches"], F.array()), lambda b: F.coalesce(F.size(b["items"]), F.lit(0)))
     return txns.select(
@@ -222,6 +224,7 @@ def flatten_txn_items(txns: DataFrame) -> DataFrame:
 
 
 def geo_points(records: DataFrame) -> DataFrame:
+    """Site coordinates per master line and whether they form a valid point."""
     lat, lon = F.col("lat"), F.col("lon")
     has = lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
     return records.select(
@@ -257,6 +260,7 @@ def media_links(media: DataFrame) -> DataFrame:
 
 
 def txn_totals(items: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per known report and currency: transactions, items, quantity and amount."""
     known = latest.select("report_id")
     kept = items.where(F.col("currency").isNotNull()).join(known, "report_id", "left_semi")
     return kept.groupBy("report_id", "currency").agg(

@@ -48,10 +48,12 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str] = PARTITION_KEYS
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """Read a year/quarter/month layout written by :func:`write_partitioned`."""
     return spark.read.parquet(path)
 
 
 def known_delay(flights: DataFrame) -> DataFrame:
+    """Rows with a known arrival delay."""
     return flights.where(F.col("arr_delay").isNotNull())
 
 
@@ -66,6 +68,7 @@ def period_stats(flights: DataFrame) -> DataFrame:
 
 
 def partition_filter(year: int, quarter: str) -> Column:
+    """Predicate on the stored year and quarter partition columns."""
     return (F.col("year") == F.lit(year)) & (F.col("quarter") == F.lit(quarter))
 
 
@@ -75,6 +78,7 @@ def date_range_filter(start: dt.date | str, end: dt.date | str) -> Column:
 
 
 def airport_quarter_delays(flights: DataFrame, locations: DataFrame) -> DataFrame:
+    """Delay summary per origin and stored quarter, with the airport's name and region."""
     stats = known_delay(flights).groupBy("origin", "year", "quarter").agg(
         F.count(F.lit(1)).alias("flights_cnt"),
         F.sum(F.when(F.col("arr_delay") >= 15, 1).otherwise(0)).cast("bigint").alias("late_cnt"),
@@ -86,6 +90,7 @@ def airport_quarter_delays(flights: DataFrame, locations: DataFrame) -> DataFram
 
 
 def carrier_ontime_rate(flights: DataFrame) -> DataFrame:
+    """Volume and on-time share per carrier and quarter of flight date."""
     d = F.col("fl_date")
     arrived = F.count(F.col("arr_delay"))
     return flights.groupBy(
@@ -103,6 +108,7 @@ def carrier_ontime_rate(flights: DataFrame) -> DataFrame:
 
 
 def route_delay_stats(flights: DataFrame) -> DataFrame:
+    """Volume and delays per directed route."""
     return flights.groupBy("origin", "dest").agg(
         F.count(F.lit(1)).alias("flights_cnt"),
         F.avg("dep_delay").alias("avg_dep_delay"),
@@ -128,6 +134,7 @@ def monthly_delay_trend(flights: DataFrame) -> DataFrame:
 
 
 def delay_cause_breakdown(flights: DataFrame) -> DataFrame:
+    """Minutes and share of each late-arrival cause per carrier and year."""
     sums = flights.groupBy("op_carrier", F.year("fl_date").cast("int").alias("year")).agg(
         *[F.sum(c).alias(name) for name, c in CAUSES])
     total = sum((F.coalesce(F.col(name), F.lit(0.0)) for name, _ in CAUSES), F.lit(0.0))
@@ -140,6 +147,7 @@ def delay_cause_breakdown(flights: DataFrame) -> DataFrame:
 
 
 def cancellation_summary(flights: DataFrame) -> DataFrame:
+    """Cancelled (by code) and diverted flights per origin and month."""
     cancelled = flights.where(F.col("cancelled") == 1).select(
         "origin", "fl_date", F.col("cancellation_code").alias("reason"))
     diverted = flights.where(F.col("diverted") == 1).select(
@@ -150,6 +158,7 @@ def cancellation_summary(flights: DataFrame) -> DataFrame:
 
 
 def partition_mismatch_audit(flights: DataFrame) -> DataFrame:
+    """Counts of rows whose stored partition disagrees with their flight date."""
     d = F.col("fl_date")
     derived = flights.select(
         "year", "quarter", "month",

@@ -12,6 +12,7 @@ MAX_SHIPPED_LOCATIONS = 100_000
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in kilometres between two points given in degrees."""
     rad = F.lit(3.141592653589793 / 180.0)
     dlat = (lat2 - lat1) * rad
     dlon = (lon2 - lon1) * rad

@@ -33,6 +33,7 @@ def url_key(spark: SparkSession) -> str:
 
 
 def url_expires(spark: SparkSession) -> dt.datetime:
+    """Expiry of newly built URLs from the session, or the default."""
     value = spark.conf.get(URL_EXPIRES_CONF, None)
     if not value:
         return DEFAULT_URL_EXPIRES
@@ -77,12 +78,15 @@ def run_document_flow(spark: SparkSession, root: str, tables: flow.DocumentTable
 
 
 def processed_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The processed catalog of the shared document flow."""
     return flow.read_processed_catalog(spark, document_flow(spark, root))
 
 
 def raw_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The raw file catalog of the shared document flow."""
     return flow.read_raw_catalog(spark, document_flow(spark, root))
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The parse quarantine of the shared document flow."""
     return flow.read_quarantine(spark, document_flow(spark, root))

@@ -59,6 +59,7 @@ def backlog_drain(spark: SparkSession, root: str, batch_versions: int = 500) ->
 
 
 def parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw catalog versions that are not readable PDFs (empty, not a PDF, truncated), with the parser's message."""
     return common.quarantine(spark, root)
 
 
@@ -70,10 +71,12 @@ def _distinct_versions_with_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pdf_extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Page texts of every distinct file version as a distributed job; non-PDFs get an error instead of text."""
     return docs.extract_pages(_distinct_versions_with_bytes(spark, root), stage_ops.VERSION_KEY)
 
 
 def pdf_text_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Page and character counts, ten header lines and the capped body of every PDF version."""
     shaped = docs.shape_text(pdf_extract_pages(spark, root).where(F.col("error").isNull()))
     return shaped.select(
         "relative_path", "registered_at",
@@ -147,11 +150,13 @@ def pdf_parse_payload(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stage listings
 
 def report_id_from_path(spark: SparkSession, root: str) -> DataFrame:
+    """Report id of each staged path: the text before the first underscore (null for hidden names)."""
     paths = src.stage_listing(spark, root).select("relative_path").distinct()
     return paths.select("relative_path", text.report_id_from_path(F.col("relative_path")).alias("report_id"))
 
 
 def stage_directory(spark: SparkSession, root: str, at: dt.datetime = DIRECTORY_INSTANT) -> DataFrame:
+    """Files present in the PDF stage at an instant (default 2025-04-01), with size and modified time."""
     return stage_ops.directory_at(src.stage_listing(spark, root), at)
 
 
@@ -174,15 +179,18 @@ def stage_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_stage_changes(spark: SparkSession, root: str,
                           consumed_until: dt.datetime = INGEST_POSITION) -> DataFrame:
+    """Versions registered since the ingest step's position, as INSERT rows; moves nothing."""
     return stage_ops.pending_changes(src.stage_listing(spark, root), consumed_until)
 
 
 def changes_by_action(spark: SparkSession, root: str) -> DataFrame:
+    """Number of refresh change rows per action."""
     changes = stage_ops.refresh_changes(src.stage_listing(spark, root), FIRST_REFRESH, LAST_REFRESH)
     return changes.groupBy("action").agg(F.count(F.lit(1)).alias("file_count"))
 
 
 def scoped_file_url(spark: SparkSession, root: str) -> DataFrame:
+    """A signed, expiring URL for every staged path."""
     paths = src.stage_listing(spark, root).select("relative_path").distinct()
     return paths.select("relative_path", urls.build_file_url(
         F.col("relative_path"), common.url_key(spark), common.url_expires(spark)).alias("file_url"))
@@ -214,6 +222,7 @@ def verify_file_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_file_read(spark: SparkSession, root: str) -> DataFrame:
+    """Byte count and SHA-256 of each raw catalog file opened through its URL; bad URLs are refused."""
     return stage_ops.read_file_bytes(common.raw_catalog(spark, root), src.stage_files(spark, root),
                                      common.url_key(spark), F.current_timestamp())
 
@@ -243,6 +252,7 @@ def url_refresh(spark: SparkSession, root: str,
 
 
 def media_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Current files of both stages with kind, report id, size, modified time and signed URL."""
     return stage_ops.catalog_files(src.stage_listing(spark, root), src.media_listing(spark, root),
                                    common.url_key(spark), common.url_expires(spark))
 
@@ -255,6 +265,7 @@ def sample_pdf_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Versions, bytes and late arrivals registered per stage and hour."""
     def per_hour(df: DataFrame, stage: str) -> DataFrame:
         late = F.col("registered_at") > F.col("last_modified") + F.expr("INTERVAL 7 DAYS")
         return df.select(F.lit(stage).alias("stage"),
@@ -271,6 +282,7 @@ def hourly_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_storage_by_kind(spark: SparkSession, root: str) -> DataFrame:
+    """Current files, bytes and largest file per stage and file kind."""
     cat = media_catalog(spark, root)
     return cat.groupBy("stage", "kind").agg(
         F.count(F.lit(1)).alias("files"), F.sum("size").cast("bigint").alias("bytes"),
@@ -290,6 +302,7 @@ def duplicate_file_content(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arriving_files(spark: SparkSession, root: str) -> DataFrame:
+    """Versions registered more than seven days after their modified time; time-based file discovery would skip them."""
     v = stage_ops.file_versions(src.stage_listing(spark, root))
     lag_seconds = F.unix_micros("registered_at") - F.unix_micros("last_modified")
     return v.where(F.col("registered_at") > F.col("last_modified") + F.expr("INTERVAL 7 DAYS")).select(
@@ -298,6 +311,7 @@ def late_arriving_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def media_reupload_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Media paths uploaded again with different content: versions, first and last registration, size change."""
     m = src.media_listing(spark, root).distinct()
     g = m.groupBy("relative_path").agg(
         F.count_distinct("etag").alias("etags"),
@@ -324,10 +338,12 @@ def catalog_browse_newest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_header_fields(spark: SparkSession, root: str) -> DataFrame:
+    """One row per 'label: value' header line of each parsed document."""
     return docs.header_fields(common.processed_catalog(spark, root))
 
 
 def document_report_crosscheck(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the report number in each document's header matches the report id of its file name."""
     cat = common.processed_catalog(spark, root)
     lines = F.variant_get(F.col("pdf_metadata"), "$.metadata_lines", "array<string>")
     first = F.element_at(F.filter(lines, lambda l: l.startswith("Report: ")), 1)
@@ -377,6 +393,7 @@ def truncated_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_per_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per report id: processed documents, distinct files, pages, characters and latest modified time."""
     cat = common.processed_catalog(spark, root).where(F.col("report_id").isNotNull())
     return cat.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("documents"), F.count_distinct("file_name").alias("files"),
@@ -434,6 +451,7 @@ def catalog_schema_check(spark: SparkSession, root: str, fail: bool = True) -> D
 
 
 def catalog_stage_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Stage files never processed, and catalog rows whose file is gone or was replaced."""
     current = stage_ops.current_files(src.stage_listing(spark, root)).select(
         F.col("relative_path").alias("file_name"), "last_modified")
     cat = common.processed_catalog(spark, root).select("file_name", "last_modified").distinct()
@@ -467,6 +485,7 @@ def processed_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_changes(catalog: DataFrame, changes: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Apply stage change rows to a keyed catalog: each path's last change wins (DELETE before INSERT within a refresh)."""
     order = F.struct("refreshed_at", F.when(F.col("action") == "INSERT", 1).otherwise(0))
     last = changes.groupBy("relative_path").agg(
         F.max_by(F.struct("action", "size", "last_modified"), order).alias("c")

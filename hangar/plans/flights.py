@@ -21,50 +21,62 @@ def flights_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airport_quarter_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Flights with a known arrival delay, late flights and mean delay per origin airport and stored quarter."""
     return fl.airport_quarter_delays(src.flights(spark, root), src.locations(spark, root))
 
 
 def carrier_ontime_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled, cancelled, diverted and arrived flights and the on-time share per carrier and quarter of flight date."""
     return fl.carrier_ontime_rate(src.flights(spark, root))
 
 
 def route_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, mean delays, worst arrival delay and distance per directed route."""
     return fl.route_delay_stats(src.flights(spark, root))
 
 
 def monthly_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean arrival delay per month of flight date and its change from the previous month."""
     return fl.monthly_delay_trend(src.flights(spark, root))
 
 
 def delay_cause_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Late-arrival minutes and their share by cause per carrier and year."""
     return fl.delay_cause_breakdown(src.flights(spark, root))
 
 
 def cancellation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled flights by cancellation code, and diverted flights, per origin and month."""
     return fl.cancellation_summary(src.flights(spark, root))
 
 
 def partition_mismatch_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Flight rows stored in a year/quarter/month partition that disagrees with their flight date."""
     return fl.partition_mismatch_audit(src.flights(spark, root))
 
 
 def flights_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The flight table with exact repeated rows removed."""
     return fl.flights_dedup(src.flights(spark, root))
 
 
 def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile arrival delay per stored quarter."""
     return fl.delay_quantiles(src.flights(spark, root))
 
 
 def approx_distinct_tails(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct aircraft per origin airport and year, with exact row counts."""
     return fl.distinct_tails(src.flights(spark, root))
 
 
 def approx_top_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 busiest directed routes per year."""
     return fl.top_routes(src.flights(spark, root))
 
 
 def arrival_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and evaluate the arrival delay model; saves the model and the test predictions."""
     return models.arrival_delay_model(src.flights(spark, root), sess.new_workspace(spark, "delay-model"))
 
 

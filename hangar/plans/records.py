@@ -18,24 +18,29 @@ def _parsed_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_records(spark: SparkSession, root: str) -> DataFrame:
+    """Typed master lines, stored once per session."""
     return common.materialized(spark, "master_records", root,
                                lambda: cur.master_records(_parsed_master(spark, root)))
 
 
 def latest_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every report, stored once per session."""
     return common.materialized(spark, "latest_reports", root,
                                lambda: cur.latest_versions(master_records(spark, root)))
 
 
 def report_json_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Master JSON lines read by an explicit schema into a typed table, one row per valid line."""
     return master_records(spark, root)
 
 
 def txn_json_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions read by an explicit schema, one row per transaction id."""
     return cur.txn_records(cur.parse_txn(src.txn_json(spark, root)))
 
 
 def json_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of either feed that are not JSON objects."""
     return cur.quarantine_lines(src.master_json(spark, root), src.txn_json(spark, root))
 
 
@@ -46,26 +51,32 @@ def report_latest_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_findings_parts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per damaged part, keeping findings without parts and records without findings."""
     return cur.flatten_findings_parts(_parsed_master(spark, root))
 
 
 def flatten_txn_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per batch item, keeping batches without items and transactions without batches."""
     return cur.flatten_txn_items(cur.parse_txn(src.txn_json(spark, root)))
 
 
 def report_geo_points(spark: SparkSession, root: str) -> DataFrame:
+    """Site coordinates and location of each master line, with a flag for a usable point."""
     return cur.geo_points(master_records(spark, root))
 
 
 def report_geo_context(spark: SparkSession, root: str) -> DataFrame:
+    """Site location attributes of each master line, and whether the site code matches the airport."""
     return cur.geo_context(cur.geo_points(master_records(spark, root)), src.locations(spark, root))
 
 
 def report_media_links(spark: SparkSession, root: str) -> DataFrame:
+    """Current image and video paths per report id, with their total size."""
     return cur.media_links(src.media_listing(spark, root))
 
 
 def report_txn_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, items, quantities and amounts per known report and currency."""
     items = cur.flatten_txn_items(cur.parse_txn(src.txn_json(spark, root)))
     return cur.txn_totals(items, latest_reports(spark, root))
 
@@ -98,10 +109,12 @@ def curated_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_field_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How often each tracked nested field is present or empty in the master lines."""
     return cur.field_coverage(_parsed_master(spark, root))
 
 
 def orphan_media(spark: SparkSession, root: str) -> DataFrame:
+    """Current images and videos whose name links to no master report."""
     from hangar.sources import stage as stage_ops
     media = stage_ops.latest_media(src.media_listing(spark, root)).select(
         "relative_path", "size",
@@ -117,12 +130,14 @@ def orphan_media(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that refer to no master report."""
     txns = txn_json_ingest(spark, root)
     known = latest_reports(spark, root).select("report_id")
     return txns.join(known, "report_id", "left_anti").select("txn_id", "report_id", "txn_ts", "item_count")
 
 
 def aircraft_damage_history(spark: SparkSession, root: str) -> DataFrame:
+    """Reports, first and latest report time and severe reports per aircraft."""
     rep = latest_reports(spark, root).where(F.col("tail_num").isNotNull())
     severe = F.col("severity").isin("SUBSTANTIAL", "DESTROYED")
     return rep.groupBy("tail_num").agg(
@@ -133,6 +148,7 @@ def aircraft_damage_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_damage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Reports per region, airport, quarter of report and severity."""
     rep = latest_reports(spark, root)
     loc = src.locations(spark, root).select("location_id", "region", "code")
     j = rep.join(loc, "location_id", "left")
@@ -143,6 +159,7 @@ def site_damage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def part_damage_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How often each part is damaged, per damage kind, over the latest versions of reports."""
     parts = cur.flatten_findings_parts(_parsed_master(spark, root)).where(F.col("part_no").isNotNull())
     chosen = latest_reports(spark, root).select("report_id", "src_file", "line_no")
     kept = parts.join(chosen, ["report_id", "src_file", "line_no"], "left_semi")
@@ -154,6 +171,7 @@ def part_damage_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def txn_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Items and amounts per currency, transaction kind and month."""
     txns = cur.parse_txn(src.txn_json(spark, root))
     items = cur.flatten_txn_items(txns)
     heads = cur.txn_records(txns).select("txn_id", "txn_ts", "kind")
@@ -163,6 +181,7 @@ def txn_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_nearest_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest airport and great-circle distance for every report point."""
     pts = cur.geo_points(master_records(spark, root)).where(F.col("has_point")) \
         .select("report_id", "lat", "lon").distinct()
     airports = src.locations(spark, root).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
@@ -171,12 +190,14 @@ def report_nearest_airport(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_flight_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each report's aircraft's last flight on or before the report date."""
     from hangar.operators import asof
     rep = latest_reports(spark, root).select("report_id", "tail_num", "reported_at")
     return asof.last_flight_before(rep, src.flights(spark, root))
 
 
 def report_site_delay_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each report with the delay summary of its site airport in the quarter it was reported."""
     from hangar.operators import flights as fl
     rep = latest_reports(spark, root).select(
         "report_id", "site_code",
@@ -189,6 +210,7 @@ def report_site_delay_context(spark: SparkSession, root: str) -> DataFrame:
 
 
 def damage_severity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the severity classifier on findings and predict the held-out reports; saves the model."""
     from hangar.operators import models
     reports = latest_reports(spark, root).where(F.col("severity").isNotNull())
     parts = cur.flatten_findings_parts(_parsed_master(spark, root))

@@ -91,6 +91,7 @@ def final_report_date_range(spark: SparkSession, root: str, start: dt.date = PER
 
 
 def quarterly_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Flights with a known arrival delay and their mean delay per stored year and quarter."""
     return fl.period_stats(src.flights(spark, root))
 
 
@@ -158,6 +159,7 @@ def stage_validation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_curated(spark: SparkSession, root: str) -> DataFrame:
+    """Processed documents whose report id matches no curated record, with the likely reason."""
     docs = common.processed_catalog(spark, root).select("file_name", "last_modified", "report_id")
     curated = records.curated_table(spark, root).select("report_id").distinct()
     missing = docs.join(curated, "report_id", "left_anti")
@@ -169,6 +171,7 @@ def documents_without_curated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reports_missing_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Latest master reports that have no processed document."""
     rep = records.latest_reports(spark, root).select("report_id", "version", "status", "severity")
     docs = common.processed_catalog(spark, root).select("report_id").where(F.col("report_id").isNotNull())
     return rep.join(docs, "report_id", "left_anti")
@@ -176,6 +179,7 @@ def reports_missing_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def report_period_documents(spark: SparkSession, root: str, year: int = PERIOD_YEAR,
                             quarter: str = PERIOD_QUARTER) -> DataFrame:
+    """Documents of reports filed in one quarter, with that quarter's delay summary at the report's site."""
     ctx = records.report_site_delay_context(spark, root).where(
         (F.col("year") == year) & (F.col("quarter") == quarter))
     docs = common.processed_catalog(spark, root).select("report_id", "file_name", "last_modified", "page_count")

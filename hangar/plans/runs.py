@@ -33,10 +33,12 @@ def recent_runs(runs: DataFrame, hours: int = 6, cap: int = 50,
 
 
 def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Recent runs of the document steps, newest completion first."""
     return recent_runs(_runs(spark, root))
 
 
 def task_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, outcomes, failure rate and durations per task."""
     r = _runs(spark, root)
     secs = F.when(F.col("completed_time").isNotNull() & F.col("query_start_time").isNotNull(),
                   (F.unix_micros("completed_time") - F.unix_micros("query_start_time")) / 1e6)
@@ -52,6 +54,7 @@ def task_run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_run_per_task(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently scheduled run of every task."""
     r = _runs(spark, root)
     return r.groupBy(F.upper("name").alias("task")).agg(F.max_by(
         F.struct("run_id", "state", "error_message", "scheduled_time", "completed_time"),
@@ -60,6 +63,7 @@ def latest_run_per_task(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failed_runs_report(spark: SparkSession, root: str) -> DataFrame:
+    """Failures of the document steps per task, day and error kind."""
     r = _runs(spark, root).where((F.col("state") == "FAILED") & F.col("name").ilike(STEP_NAME_PATTERN))
     kind = F.when(F.col("error_message").contains(":"),
                   F.trim(F.substring_index("error_message", ":", 1))).otherwise(F.col("error_message"))
@@ -68,6 +72,7 @@ def failed_runs_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How far each scheduled run of the three-step graph got and how it ended."""
     r = _runs(spark, root).where(F.upper("name").isin(*DOC_STEPS))
     step = F.array_position(F.array(*[F.lit(s) for s in DOC_STEPS]), F.upper("name")).cast("int")
     r = r.withColumn("step", step)

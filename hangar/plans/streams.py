@@ -61,6 +61,7 @@ def run_cycle(spark: SparkSession, steps: list[tuple[str, Callable[[], object]]]
 
 def document_cycle_steps(spark: SparkSession, root: str, feed: str,
                          tables: flow.DocumentTables) -> list[tuple[str, Callable[[], object]]]:
+    """The ingest, parse and publish steps of one cycle over a registration feed."""
     key, expires = common.url_key(spark), common.url_expires(spark)
     stage = src.stage_files(spark, root)
     return [
@@ -114,12 +115,15 @@ def ingest_restart_recovery(spark: SparkSession, root: str, versions_per_file: i
 
 
 def stream_quarter_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly delay statistics maintained by a stateful stream over the flight table."""
     return rec_streams.run_quarter_stats(spark, root, sess.new_workspace(spark, "quarter-stats"))
 
 
 def stream_media_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The media catalog kept current by a stream over the media listing."""
     return rec_streams.run_media_catalog(spark, root, sess.new_workspace(spark, "media-stream"))
 
 
 def stream_master_records(spark: SparkSession, root: str) -> DataFrame:
+    """Latest master record per report kept by a stream over the master feed."""
     return rec_streams.run_master_records(spark, root, sess.new_workspace(spark, "master-stream"))

@@ -88,6 +88,7 @@ TASK_RUNS_SCHEMA = T.StructType(
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -107,26 +108,32 @@ def stage_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def media_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The media stage's directory history."""
     return read_table(spark, root, "media_listing").select(*MEDIA_LISTING_SCHEMA.fieldNames())
 
 
 def flights(spark: SparkSession, root: str) -> DataFrame:
+    """The on-time flight table."""
     return read_table(spark, root, "flights").select(*FLIGHTS_SCHEMA.fieldNames())
 
 
 def locations(spark: SparkSession, root: str) -> DataFrame:
+    """Airport locations."""
     return read_table(spark, root, "locations")
 
 
 def master_json(spark: SparkSession, root: str) -> DataFrame:
+    """Master record JSON lines."""
     return read_table(spark, root, "damage_report_json").select(*JSON_FEED_SCHEMA.fieldNames())
 
 
 def txn_json(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction record JSON lines."""
     return read_table(spark, root, "damage_txn_json").select(*JSON_FEED_SCHEMA.fieldNames())
 
 
 def task_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Run history of the scheduled steps."""
     return read_table(spark, root, "task_runs").select(*TASK_RUNS_SCHEMA.fieldNames())
 
 

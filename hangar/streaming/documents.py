@@ -186,6 +186,7 @@ QUARANTINE_DDL = (
 
 
 def read_raw_catalog(spark: SparkSession, tables: DocumentTables) -> DataFrame:
+    """The raw catalog written by the ingest stream (empty before the first run)."""
     try:
         return spark.read.parquet(tables.raw_catalog)
     except Exception as exc:
@@ -195,11 +196,13 @@ def read_raw_catalog(spark: SparkSession, tables: DocumentTables) -> DataFrame:
 
 
 def read_processed_catalog(spark: SparkSession, tables: DocumentTables) -> DataFrame:
+    """The processed catalog written by the parse stream (empty before the first run)."""
     return _read_batches(spark, tables.processed_catalog, PROCESSED_DDL).select(
         *docs.PROCESSED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, tables: DocumentTables) -> DataFrame:
+    """The quarantine written by the parse stream (empty before the first run)."""
     return _read_batches(spark, tables.quarantine, QUARANTINE_DDL).select(
         "file_name", "last_modified", "file_size", "reason", "error")
 

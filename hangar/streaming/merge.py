@@ -31,6 +31,7 @@ def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
 
 
 def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest complete snapshot of a merged table, or an empty one."""
     ids = _snapshot_ids(spark, path)
     if not ids:
         return spark.createDataFrame([], schema)
