@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from hangar import session as sess
 from hangar.functions import text
+from hangar.operators import asof, geo, models
 from hangar.operators import curation as cur
-from hangar.operators import geo
+from hangar.operators import flights as fl
 from hangar.plans import common
+from hangar.sources import stage as stage_ops
 from hangar.sources import tables as src
 
 
@@ -115,7 +117,6 @@ def json_field_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_media(spark: SparkSession, root: str) -> DataFrame:
     """Current images and videos whose name links to no master report."""
-    from hangar.sources import stage as stage_ops
     media = stage_ops.latest_media(src.media_listing(spark, root)).select(
         "relative_path", "size",
         text.report_id_from_path(F.col("relative_path")).alias("report_id"),
@@ -191,14 +192,12 @@ def report_nearest_airport(spark: SparkSession, root: str) -> DataFrame:
 
 def report_flight_match(spark: SparkSession, root: str) -> DataFrame:
     """Each report's aircraft's last flight on or before the report date."""
-    from hangar.operators import asof
     rep = latest_reports(spark, root).select("report_id", "tail_num", "reported_at")
     return asof.last_flight_before(rep, src.flights(spark, root))
 
 
 def report_site_delay_context(spark: SparkSession, root: str) -> DataFrame:
     """Each report with the delay summary of its site airport in the quarter it was reported."""
-    from hangar.operators import flights as fl
     rep = latest_reports(spark, root).select(
         "report_id", "site_code",
         F.year("reported_at").cast("int").alias("year"),
@@ -211,7 +210,6 @@ def report_site_delay_context(spark: SparkSession, root: str) -> DataFrame:
 
 def damage_severity_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the severity classifier on findings and predict the held-out reports; saves the model."""
-    from hangar.operators import models
     reports = latest_reports(spark, root).where(F.col("severity").isNotNull())
     parts = cur.flatten_findings_parts(_parsed_master(spark, root))
     chosen = reports.select("report_id", "src_file", "line_no", "severity")
