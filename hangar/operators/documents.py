@@ -95,16 +95,22 @@ def attach_content(raw_catalog: DataFrame, stage: DataFrame,
                    max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Join each raw catalog row to the bytes of the same file version.
 
-    A version is identified by path and modified time. When the catalog rows are few (a
-    micro-batch; counted against ``max_broadcast_keys``), their keys are broadcast to the
-    stage scan so only those files' bytes leave the scan. Exact copies are then collapsed
-    on the version key with a map-side partial aggregate, and the final join reuses that
-    partitioning, so the bytes cross the network once.
+    A version is identified by path and modified time. One small aggregate measures the
+    catalog rows: their count and the range of their modified times. When the rows are few
+    (a micro-batch, counted against ``max_broadcast_keys``), the range becomes a literal
+    filter that the Parquet scan uses to skip row groups outside it, and the keys are
+    broadcast to the scan so only those files' bytes leave it. Exact copies are then
+    collapsed on the version key with a map-side partial aggregate, and the final join
+    reuses that partitioning, so the bytes cross the network once.
     """
     content = stage.select(F.col("relative_path").alias("file_name"), "last_modified", "content")
     keys = raw_catalog.select("file_name", "last_modified")
-    if keys.count() <= max_broadcast_keys:
-        content = content.join(F.broadcast(keys.distinct()), ["file_name", "last_modified"], "left_semi")
+    n, lo, hi = keys.agg(F.count(F.lit(1)), F.min("last_modified"), F.max("last_modified")).first()
+    if n == 0:
+        content = content.limit(0)
+    elif n <= max_broadcast_keys:
+        content = content.where(F.col("last_modified").between(F.lit(lo), F.lit(hi))) \
+            .join(F.broadcast(keys.distinct()), ["file_name", "last_modified"], "left_semi")
     content = content.dropDuplicates(["file_name", "last_modified"])
     return raw_catalog.join(content, ["file_name", "last_modified"], "left")
 
