@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangar import session as sess
+from hangar.functions import text
 from hangar.operators import flights as fl
 from hangar.plans import common, records
 from hangar.sources import tables as src
@@ -185,3 +186,18 @@ def report_period_documents(spark: SparkSession, root: str, year: int = PERIOD_Y
     docs = common.processed_catalog(spark, root).select("report_id", "file_name", "last_modified", "page_count")
     return ctx.join(docs, "report_id").select(
         "report_id", "file_name", "last_modified", "page_count", "site_code", "flights_cnt", "avg_arr_delay")
+
+
+def report_document_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and quarter of the report date: latest reports, those with at least one
+    processed document, and their share, to show where documents are missing."""
+    rep = records.latest_reports(spark, root).select(
+        "report_id", F.year("reported_at").cast("int").alias("year"),
+        text.quarter_label(F.col("reported_at")).alias("quarter"))
+    docs = common.processed_catalog(spark, root).where(F.col("report_id").isNotNull()) \
+        .select("report_id").distinct().withColumn("has_document", F.lit(1))
+    j = rep.join(docs, "report_id", "left")
+    return j.groupBy("year", "quarter").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count("has_document").alias("with_documents"),
+    ).withColumn("share", F.col("with_documents") / F.col("reports"))

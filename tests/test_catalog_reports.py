@@ -90,3 +90,14 @@ def test_media_catalog_kinds_and_urls(spark, root):
         name = r.relative_path.rsplit("/", 1)[-1]
         e = name.rsplit(".", 1)[-1].lower() if "." in name else ""
         assert r.kind == ext.get(e, "other")
+
+
+def test_report_document_coverage(spark, root, cat):
+    doc_ids = {d["report_id"] for d in cat if d["report_id"] is not None}
+    exp = {}
+    for r in records.latest_reports(spark, root).collect():
+        key = (r.reported_at.year, f"Q{(r.reported_at.month - 1) // 3 + 1}") if r.reported_at else (None, None)
+        n, w = exp.get(key, (0, 0))
+        exp[key] = (n + 1, w + (r.report_id in doc_ids))
+    got = {(r.year, r.quarter): (r.reports, r.with_documents) for r in reports.report_document_coverage(spark, root).collect()}
+    assert got == exp
