@@ -13,6 +13,8 @@ from hangar.operators import flights as fl
 from hangar.plans import common
 from hangar.sources import stage as stage_ops
 from hangar.sources import tables as src
+from hangar.streaming import merge
+from hangar.streaming import records as rec_streams
 
 
 def _parsed_master(spark: SparkSession, root: str) -> DataFrame:
@@ -31,14 +33,29 @@ def latest_reports(spark: SparkSession, root: str) -> DataFrame:
                                lambda: cur.latest_versions(master_records(spark, root)))
 
 
+def _store(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def report_json_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Master JSON lines read by an explicit schema into a typed table, one row per valid line."""
-    return master_records(spark, root)
+    """Master JSON lines read by an explicit schema into a typed table, one row per valid line;
+    lines that are not JSON objects are written to a quarantine table beside it."""
+    ws = sess.new_workspace(spark, "master-ingest")
+    feed = src.master_json(spark, root)
+    bad = cur.quarantine_lines(feed, feed.limit(0)).where(F.col("feed") == "master")
+    _store(spark, f"{ws}/master_quarantine", bad)
+    return _store(spark, f"{ws}/master_records", cur.master_records(cur.parse_master(feed)))
 
 
 def txn_json_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Transactions read by an explicit schema, one row per transaction id."""
-    return cur.txn_records(cur.parse_txn(src.txn_json(spark, root)))
+    """Transactions read by an explicit schema, one row per transaction id; lines that are not
+    JSON objects are written to a quarantine table beside it."""
+    ws = sess.new_workspace(spark, "txn-ingest")
+    feed = src.txn_json(spark, root)
+    bad = cur.quarantine_lines(feed.limit(0), feed).where(F.col("feed") == "transaction")
+    _store(spark, f"{ws}/txn_quarantine", bad)
+    return _store(spark, f"{ws}/transactions", cur.txn_records(cur.parse_txn(feed)))
 
 
 def json_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -47,9 +64,21 @@ def json_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """Merge master lines into a table keyed by report id, keeping the newest version."""
-    return latest_reports(spark, root).select(
-        "report_id", "version", "status", "severity", "loaded_at", "versions")
+    """Merge master lines into a table keyed by report id, keeping the newest version.
+
+    The lines are merged as one batch into a keyed master table (the same merge the master
+    stream applies per micro-batch), and the stored table is returned.
+    """
+    table = f"{sess.new_workspace(spark, 'master-merge')}/master_latest"
+    lines = master_records(spark, root).select(
+        "report_id", "version", "status", "severity", "loaded_at", "src_file", "line_no",
+        F.when(F.col("version").isNotNull(), F.array("version"))
+        .otherwise(F.array().cast("array<int>")).alias("seen_versions"))
+    merge.merge_batch(lines, 0, table, ["report_id"], rec_streams.latest_master_reducer,
+                      rec_streams.MASTER_DDL)
+    return merge.read_latest(spark, table, rec_streams.MASTER_DDL).select(
+        "report_id", "version", "status", "severity", "loaded_at",
+        F.size("seen_versions").cast("int").alias("versions"))
 
 
 def flatten_findings_parts(spark: SparkSession, root: str) -> DataFrame:
@@ -86,8 +115,8 @@ def report_txn_totals(spark: SparkSession, root: str) -> DataFrame:
 def curated_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Build the curated table, storing each flattening step as its own table.
 
-    Steps: typed master lines, quarantined lines, typed transactions, per-report media
-    links, then the curated table itself. Each is written and read back before the next
+    Steps: typed master lines, their findings and parts, quarantined lines, typed
+    transactions, their batch items, then the curated table itself. Each is written and read back before the next
     step uses it, which also cuts the lineage of the JSON parsing.
     """
     ws = sess.new_workspace(spark, "curated")
@@ -96,9 +125,12 @@ def curated_dataset(spark: SparkSession, root: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{ws}/{name}")
         return spark.read.parquet(f"{ws}/{name}")
 
-    records = step("master_records", cur.master_records(_parsed_master(spark, root)))
+    parsed = _parsed_master(spark, root)
+    records = step("master_records", cur.master_records(parsed))
+    step("findings_parts", cur.flatten_findings_parts(parsed))
     step("json_quarantine", cur.quarantine_lines(src.master_json(spark, root), src.txn_json(spark, root)))
     txns = step("transactions", cur.parse_txn(src.txn_json(spark, root)))
+    step("txn_items", cur.flatten_txn_items(txns))
     curated = cur.curated_records(records, txns, src.media_listing(spark, root), src.locations(spark, root))
     return step("curated_damage", curated)
 

@@ -91,6 +91,18 @@ MASTER_DDL = ("report_id string, version int, status string, severity string, "
 QUARANTINE_DDL = "src_file string, line_no int, loaded_at timestamp, body_chars int"
 
 
+def latest_master_reducer(df: DataFrame) -> DataFrame:
+    """Per report: the line with the highest version (then later load, larger file, larger
+    line) and every version seen."""
+    order = F.struct("version", "loaded_at", "src_file", "line_no")
+    return df.groupBy("report_id").agg(
+        F.max_by(F.struct("version", "status", "severity", "loaded_at", "src_file", "line_no"),
+                 order).alias("w"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen_versions")))).alias("seen_versions"),
+    ).select("report_id", "w.version", "w.status", "w.severity", "w.loaded_at", "w.src_file",
+             "w.line_no", "seen_versions")
+
+
 def run_master_records(spark: SparkSession, root: str, workspace: str,
                        max_files: int | None = None) -> DataFrame:
     """Ingest master JSON lines as they load; keep the newest version per report.
@@ -101,15 +113,6 @@ def run_master_records(spark: SparkSession, root: str, workspace: str,
     """
     lines = _source(spark, JSON_FEED_SCHEMA, root, "damage_report_json", max_files)
     table = f"{workspace}/master_latest"
-    order = F.struct("version", "loaded_at", "src_file", "line_no")
-
-    def reduce(df: DataFrame) -> DataFrame:
-        return df.groupBy("report_id").agg(
-            F.max_by(F.struct("version", "status", "severity", "loaded_at", "src_file", "line_no"),
-                     order).alias("w"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen_versions")))).alias("seen_versions"),
-        ).select("report_id", "w.version", "w.status", "w.severity", "w.loaded_at", "w.src_file",
-                 "w.line_no", "seen_versions")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(~cur.is_json_object(F.col("body"))).select(
@@ -119,7 +122,7 @@ def run_master_records(spark: SparkSession, root: str, workspace: str,
             "report_id", "version", "status", "severity", "loaded_at", "src_file", "line_no",
             F.when(F.col("version").isNotNull(), F.array("version"))
             .otherwise(F.array().cast("array<int>")).alias("seen_versions"))
-        merge.merge_batch(recs, batch_id, table, ["report_id"], reduce, MASTER_DDL)
+        merge.merge_batch(recs, batch_id, table, ["report_id"], latest_master_reducer, MASTER_DDL)
 
     _run(lines.writeStream.foreachBatch(process)
          .option("checkpointLocation", f"{workspace}/_checkpoint").trigger(availableNow=True).start())
