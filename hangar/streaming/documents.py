@@ -167,12 +167,23 @@ def run_parse(spark: SparkSession, stage: DataFrame, tables: DocumentTables,
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    """All micro-batch folders of a table, or an empty table before the first batch."""
+    if not _has_parquet(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
+
+
+def _has_parquet(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
 
 
 PROCESSED_DDL = (
@@ -187,12 +198,9 @@ QUARANTINE_DDL = (
 
 def read_raw_catalog(spark: SparkSession, tables: DocumentTables) -> DataFrame:
     """The raw catalog written by the ingest stream (empty before the first run)."""
-    try:
-        return spark.read.parquet(tables.raw_catalog)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], RAW_CATALOG_SCHEMA)
-        raise
+    if not _has_parquet(spark, tables.raw_catalog):
+        return spark.createDataFrame([], RAW_CATALOG_SCHEMA)
+    return spark.read.schema(RAW_CATALOG_SCHEMA).parquet(tables.raw_catalog)
 
 
 def read_processed_catalog(spark: SparkSession, tables: DocumentTables) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangar import session as sess
 from hangar.functions import text
 from hangar.operators import curation as cur
 from hangar.sources.tables import FLIGHTS_SCHEMA, JSON_FEED_SCHEMA, MEDIA_LISTING_SCHEMA
@@ -50,11 +51,9 @@ def run_quarter_stats(spark: SparkSession, root: str, workspace: str,
 
     _run(agg.writeStream.outputMode("update").foreachBatch(write_updates)
          .option("checkpointLocation", f"{workspace}/_checkpoint").trigger(availableNow=True).start())
-    try:
+    if sess.path_exists(spark, f"{workspace}/updates"):
         updates = spark.read.parquet(f"{workspace}/updates").drop("batch")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    else:
         updates = spark.createDataFrame([], STATS_DDL)
     return merge.latest_by(["year", "quarter"], F.col("batch_id"),
                            ["year", "quarter", "flights_cnt", "avg_arr_delay", "batch_id"])(updates) \
