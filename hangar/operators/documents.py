@@ -44,6 +44,19 @@ PROCESSED_COLUMNS = [
 _extract_udf = F.pandas_udf(pdf_mod.extract_batch, EXTRACT_SCHEMA).asNondeterministic()
 
 
+def spread_on(df: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Hash-partition rows that carry file bytes on their key into the configured number of
+    shuffle partitions.
+
+    PDF extraction is CPU work in Python, so its parallelism should follow the cluster's
+    partition count rather than bytes: adaptive execution would otherwise merge a few
+    hundred megabytes of PDFs into one task. An explicit count is left as it is, and the
+    de-duplication and join on the same key that follow reuse this partitioning.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *key_cols)
+
+
 def extract_column(content: Column) -> Column:
     """Struct of ``pages`` (null for non-PDFs) and ``error`` (null for PDFs)."""
     return _extract_udf(content)
@@ -111,7 +124,7 @@ def attach_content(raw_catalog: DataFrame, stage: DataFrame,
     elif n <= max_broadcast_keys:
         content = content.where(F.col("last_modified").between(F.lit(lo), F.lit(hi))) \
             .join(F.broadcast(keys.distinct()), ["file_name", "last_modified"], "left_semi")
-    content = content.dropDuplicates(["file_name", "last_modified"])
+    content = spread_on(content, ["file_name", "last_modified"]).dropDuplicates(["file_name", "last_modified"])
     return raw_catalog.join(content, ["file_name", "last_modified"], "left")
 
 

@@ -66,8 +66,8 @@ def parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- extraction and shaping
 
 def _distinct_versions_with_bytes(spark: SparkSession, root: str) -> DataFrame:
-    return src.stage_files(spark, root).select(
-        "relative_path", "registered_at", "content").dropDuplicates(stage_ops.VERSION_KEY)
+    files = src.stage_files(spark, root).select("relative_path", "registered_at", "content")
+    return docs.spread_on(files, stage_ops.VERSION_KEY).dropDuplicates(stage_ops.VERSION_KEY)
 
 
 def pdf_extract_pages(spark: SparkSession, root: str) -> DataFrame:
