@@ -132,7 +132,8 @@ def _sql_escape(s: str) -> str:
 def pdf_parse_payload(spark: SparkSession, root: str) -> DataFrame:
     """The parse as a SQL function, applied to every PDF the raw catalog's URLs name."""
     common.raw_catalog(spark, root).createOrReplaceTempView("hangar_raw_catalog")
-    src.stage_files(spark, root).select("relative_path", "last_modified", "content") \
+    files = src.stage_files(spark, root).select("relative_path", "last_modified", "content")
+    docs.spread_on(files, ["relative_path", "last_modified"]) \
         .dropDuplicates(["relative_path", "last_modified"]) \
         .createOrReplaceTempView("hangar_stage_bytes")
     register_parse_function(spark)
