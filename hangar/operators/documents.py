@@ -81,12 +81,22 @@ def extract_pages(files: DataFrame, key_cols: list[str], content_col: str = "con
 
 
 def shape_text(pages_df: DataFrame, pages_col: str = "pages") -> DataFrame:
-    """Add page_count, char_count, metadata_lines, body_text and full_body_chars."""
-    shaped = pages_df.withColumn("_shape", text.shape_pages(F.col(pages_col)))
-    return shaped.select(
-        *[c for c in pages_df.columns],
-        *[F.col(f"_shape.{f}").alias(f) for f in
-          ("page_count", "char_count", "metadata_lines", "body_text", "full_body_chars")],
+    """Add page_count, char_count, metadata_lines, body_text and full_body_chars.
+
+    The joined text, its clean lines and the uncapped body are each computed once in their
+    own projection and then reused, rather than re-derived for every output column.
+    """
+    staged = (pages_df
+              .withColumn("_text", text.full_text(F.col(pages_col)))
+              .withColumn("_lines", text.clean_lines(F.col("_text")))
+              .withColumn("_body", text.uncapped_body(F.col("_lines"))))
+    return staged.select(
+        *pages_df.columns,
+        F.size(pages_col).cast("bigint").alias("page_count"),
+        F.length("_text").cast("bigint").alias("char_count"),
+        text.header_lines(F.col("_lines")).alias("metadata_lines"),
+        F.substring("_body", 1, text.BODY_CHAR_CAP).alias("body_text"),
+        F.length("_body").cast("bigint").alias("full_body_chars"),
     )
 
 
