@@ -138,6 +138,8 @@ def run_ingest(spark: SparkSession, feed_dir: str, tables: DocumentTables, url_k
 
 
 def _batches_with_data(q) -> int:
+    """Micro-batches of this run that read rows, from the query's recent progress reports
+    (Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` of them)."""
     return sum(1 for p in q.recentProgress if p.get("numInputRows", 0) > 0) if q.recentProgress else 0
 
 
