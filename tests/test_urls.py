@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from hangar.functions import urls
 
+# Signing key made up for the test.
 KEY = "made-up-test-key"
 UTC = dt.timezone.utc
 EXP = dt.datetime(2030, 1, 1, tzinfo=UTC)
