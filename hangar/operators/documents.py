@@ -122,9 +122,9 @@ def attach_content(raw_catalog: DataFrame, stage: DataFrame,
     catalog rows: their count and the range of their modified times. When the rows are few
     (a micro-batch, counted against ``max_broadcast_keys``), the range becomes a literal
     filter that the Parquet scan uses to skip row groups outside it, and the keys are
-    broadcast to the scan so only those files' bytes leave it. Exact copies are then
-    collapsed on the version key with a map-side partial aggregate, and the final join
-    reuses that partitioning, so the bytes cross the network once.
+    broadcast to the scan so only those files' bytes leave it. The bytes are then
+    hash-partitioned once on the version key (see :func:`spread_on`); collapsing exact
+    copies and the final join reuse that partitioning, so the bytes cross the network once.
     """
     content = stage.select(F.col("relative_path").alias("file_name"), "last_modified", "content")
     keys = raw_catalog.select("file_name", "last_modified")
