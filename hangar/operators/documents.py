@@ -135,7 +135,9 @@ def attach_content(raw_catalog: DataFrame, stage: DataFrame,
         content = content.where(F.col("last_modified").between(F.lit(lo), F.lit(hi))) \
             .join(F.broadcast(keys.distinct()), ["file_name", "last_modified"], "left_semi")
     content = spread_on(content, ["file_name", "last_modified"]).dropDuplicates(["file_name", "last_modified"])
-    return raw_catalog.join(content, ["file_name", "last_modified"], "left")
+    # A sort-merge join keeps the output on the bytes' partitioning; a broadcast of the bytes
+    # would leave the parse work on the catalog side's few partitions.
+    return raw_catalog.hint("merge").join(content, ["file_name", "last_modified"], "left")
 
 
 def parse_catalog_rows(raw_with_content: DataFrame, num_partitions: int | None = None) -> DataFrame:
