@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangar.llm import bpe, quality, simhash
+from hangar.llm import bpe, chat, neighbours, packing, personal, quality, simhash, sketch, suffixes, warc
+from hangar.session import new_workspace
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +60,64 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.with_scores(docs, model, keep=["doc_id"]).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def conversation_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text), read them back and digest each one."""
+    formatted = chat.format_turns(turns.withColumn("parts", chat.text_parts(F.col("text"))))
+    return chat.conversation_digests(chat.read_turns(formatted))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder and read the records back."""
+    path = new_workspace(spark, "archives")
+    warc.write_archives(table(spark, root, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occurred earlier."""
+    return suffixes.without_repeats(table(spark, root, "documents").select("doc_id", "text"), 100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_data", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Number and places of personal data in every document."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = personal.with_spans(docs, personal.fit(docs)).select("doc_id", "spans")
+    base = F.filter("spans", lambda s: s["rank"] < len(personal.PATTERNS))
+    kinds = {f"n_{kind}": rank for rank, kind in enumerate(personal.PATTERNS)}
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long")
+
+    return found.select("doc_id", *[count(rank).alias(name) for name, rank in kinds.items()],
+                        F.sha2(personal.as_text(base), 256).alias("base_sha256"), personal.as_text(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4096 tokens."""
+    docs = table(spark, root, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), capacity=4096, end_id=1)
+    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "slot")
+    return packing.pack(narrow, docs.count(), capacity=4096)
+
+
+def edit_likeness(edits: DataFrame) -> DataFrame:
+    """Fingerprints of texts and edited texts, and how alike they and following texts seem.
+
+    ``edits`` has doc_id, text, edited and following (three texts in each row).
+    """
+    found = sketch.with_sketches(edits, {"own": "text", "other": "edited", "next": "following"})
+    return found.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        sketch.as_text(F.col("own")).alias("fingerprint"), sketch.as_text(F.col("other")).alias("edited_fingerprint"),
+        sketch.resemblance(F.col("own"), F.col("other")).alias("near_edited"),
+        sketch.resemblance(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), count=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
