@@ -177,8 +177,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(found)[:n] if n else found[:0]
 
 
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
-    """(document, spans) for rows of (document, order, data): arrays of first and last repeated windows."""
+def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> DataFrame:
+    """(document, spans) for rows with document, order and a text: arrays of first and last repeated windows.
+
+    All columns of ``docs`` go along when texts are moved, so that a caller who joins the same rows
+    with the result moves them only once.
+    """
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -186,7 +190,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             found = []
             for document, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for start, part in _parts(np.frombuffer(data.as_buffer(), np.uint8), length):
+                for start, part in _parts(np.frombuffer(_bytes(data), np.uint8), length):
                     codes, first, last = anchored_stretches(part, length)
                     found.append((codes, np.full(len(codes), document), first + start, last + start))
                 if len(found) > 2000:
@@ -200,9 +204,9 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         size = 0
         for batch in batches:
             for row in range(len(batch)):
-                document, order = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-                data = batch.column(2)[row].as_buffer().to_pybytes()
-                stretches = batch.column(3)[row].values.flatten()
+                document, order = batch["document"][row].as_py(), batch["order"][row].as_py()
+                data = _bytes(batch[text][row])
+                stretches = batch["stretches"][row].values.flatten()
                 for code, first, last in zip(*(c.to_pylist() for c in stretches)):
                     runs.setdefault(code % buckets, []).append((data[first:last + length], order, document, first))
                     size += last + length - first + 100
@@ -216,10 +220,10 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         runs = [tuple(row[c] for c in ("shared", "rest", "orders", "documents", "firsts")) for row in rows.to_pylist()]
         return pa.Table.from_arrays([pa.array(c) for c in repeated_windows(runs, length)], ["document", "first", "last"])
 
-    found = docs.select("document", "data").mapInArrow(anchor, "code long, document long, first int, last int")
+    found = docs.select("document", text).mapInArrow(anchor, "code long, document long, first int, last int")
     often = found.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
     stretches = found.join(often, "code").groupBy("document").agg(F.collect_list(F.struct("code", "first", "last")).alias("stretches"))
-    runs = docs.select("document", "order", "data").join(stretches, "document").select("document", "order", "data", "stretches").mapInArrow(
+    runs = docs.join(stretches, "document").mapInArrow(
         sort, "bucket int, shared array<int>, rest array<binary>, orders array<long>, documents array<long>, firsts array<int>")
     spans = runs.groupBy("bucket").applyInArrow(merge, "document long, first long, last long")
     return spans.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
@@ -247,27 +251,31 @@ def without_repeats(docs: DataFrame, length: int = 100, text: str = "text", key:
     Texts are UTF-8 bytes (null: none), and a string that reaches over two documents never matches.
     Earlier means a smaller key, or the same key and an earlier start; null keys come last. Strings
     are judged on the input. Rows that repeat a key and its text are judged alike, so none of them
-    removes the other. ``kept_data`` may begin or end inside a character. Columns of these names are
-    replaced; all other columns stay.
+    removes the other. ``kept_data`` may begin or end inside a character. Columns called as
+    these or as the working columns document, order, stretches and spans are left out; others stay.
     """
-    added = {"kept_data", "n_bytes", "n_removed", "n_spans"}
+    added = {"kept_data", "n_bytes", "n_removed", "n_spans", "document", "order", "stretches", "spans"}
     kept = [c for c in docs.columns if c not in added]
-    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.select(*kept, F.xxhash64(F.col(key), data).alias("document"), F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("order"), data.alias("data"))
-    spans = repeated_spans(rows.select("document", "order", "data").where(F.octet_length("data") >= length), length)
+    rows = docs.select(*kept, F.xxhash64(key, text).alias("document"), F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("order"))
+    spans = repeated_spans(rows, length, text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = []
-            for data, spans in zip(batch.column(len(kept)), batch.column(len(kept) + 1)):
-                results.append(_cut(data.as_py(), spans.as_py() or [], length))
+            for data, spans in zip(batch[text], batch["spans"]):
+                results.append(_cut(_bytes(data), spans.as_py() or [], length))
             columns = [pa.array(c, k) for c, k in zip(zip(*results), [pa.binary(), pa.int64(), pa.int64(), pa.int64()])] \
                 if results else [pa.array([], k) for k in (pa.binary(), pa.int64(), pa.int64(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(len(kept))], *columns],
+            yield pa.RecordBatch.from_arrays([*[batch.column(i + 1) for i in range(len(kept))], *columns],
                                              [*kept, "kept_data", "n_bytes", "n_removed", "n_spans"])
 
     schema = rows.select(*kept).schema.add("kept_data", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
-    return rows.join(spans, "document", "left").select(*kept, "data", "spans").mapInArrow(cut, schema)
+    return rows.join(spans, "document", "left").mapInArrow(cut, schema)
+
+
+def _bytes(text: pa.StringScalar) -> bytes:
+    """The UTF-8 bytes of a text; none if it is null."""
+    return text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
 def _cut(data: bytes, windows: list[dict], length: int) -> tuple[bytes, int, int, int]:
