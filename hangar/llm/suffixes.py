@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -217,14 +218,18 @@ def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> Da
             yield _run_batch(runs)
 
     def merge(rows: pa.Table) -> pa.Table:
-        runs = [tuple(row[c] for c in ("shared", "rest", "orders", "documents", "firsts")) for row in rows.to_pylist()]
+        runs = []
+        for row in rows.to_pylist():
+            joined, ends = zstandard.decompress(row["rest"]), np.cumsum(row["sizes"]).tolist()
+            rest = [joined[a:b] for a, b in zip([0, *ends], ends)]
+            runs.append((row["shared"], rest, row["orders"], row["documents"], row["firsts"]))
         return pa.Table.from_arrays([pa.array(c) for c in repeated_windows(runs, length)], ["document", "first", "last"])
 
     found = docs.select("document", text).mapInArrow(anchor, "code long, document long, first int, last int")
     often = found.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
     stretches = found.join(often, "code").groupBy("document").agg(F.collect_list(F.struct("code", "first", "last")).alias("stretches"))
     runs = docs.join(stretches, "document").mapInArrow(
-        sort, "bucket int, shared array<int>, rest array<binary>, orders array<long>, documents array<long>, firsts array<int>")
+        sort, "bucket int, shared array<int>, sizes array<int>, rest binary, orders array<long>, documents array<long>, firsts array<int>")
     spans = runs.groupBy("bucket").applyInArrow(merge, "document long, first long, last long")
     return spans.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
@@ -239,9 +244,10 @@ def _run_batch(runs: dict[int, list]) -> pa.RecordBatch:
     for bucket, stretches in runs.items():
         stretches.sort()
         strings, orders, documents, firsts = map(list, zip(*stretches))
-        rows.append((bucket, *front_code(strings), orders, documents, firsts))
-    kinds = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())]
-    names = ["bucket", "shared", "rest", "orders", "documents", "firsts"]
+        shared, rest = front_code(strings)
+        rows.append((bucket, shared, list(map(len, rest)), zstandard.compress(b"".join(rest)), orders, documents, firsts))
+    kinds = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())]
+    names = ["bucket", "shared", "sizes", "rest", "orders", "documents", "firsts"]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
