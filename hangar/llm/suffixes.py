@@ -2,7 +2,7 @@
 
 A byte goes if a string of ``length`` bytes that covers it also starts earlier. Sorting every suffix
 of a corpus would move each byte a hundred times, so the suffix array is sparse: of every window of
-``length`` bytes, its smallest 32-byte piece (by hash) is the anchor, and the windows around an
+``length`` bytes, its smallest 24-byte piece (by hash) is the anchor, and the windows around an
 anchor are one stretch of text. Equal windows have equal anchors, so stretches whose anchor occurs
 once are dropped before any text moves. The others are sorted in each task into front-coded runs (the
 length of the prefix shared with the string before, and the rest), exchanged by anchor, and merged by
@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PIECE = 32
+PIECE = 24
 _BLOCK_BYTES = 2_000_000
 _LAST = 2 ** 63 - 1
 _TABLE = np.random.default_rng(11).integers(0, 2 ** 64, 256, np.uint64)
@@ -37,10 +37,11 @@ def anchored_stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     n = len(data) - length + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    codes, width, factor = _TABLE[data], 1, _STEP
-    while width < PIECE:
-        codes = codes[:-width] * np.uint64(factor) + codes[width:]
-        width, factor = 2 * width, factor * factor % 2 ** 64
+    codes = _TABLE[data]  # of single bytes, then of 2, 4 and 8, and of three times 8
+    for width in (1, 2, 4):
+        codes = codes[:-width] * np.uint64(_STEP ** width % 2 ** 64) + codes[width:]
+    step = np.uint64(_STEP ** 8 % 2 ** 64)
+    codes = (codes[:-16] * step + codes[8:-8]) * step + codes[16:]
     codes ^= codes >> np.uint64(31)
     codes *= np.uint64(0xBF58476D1CE4E5B9)
     codes ^= codes >> np.uint64(29)
@@ -187,18 +188,24 @@ def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> Da
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    names, kinds = ["deal", "document", "again", "bucket", "first", "more"], [np.int64, np.int64, bool, np.int32, np.int32, np.int32]
+
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches, dealt by anchor. Of those that a batch has more than once, one is dealt so for
+        other tasks to meet; the rest are known to repeat and go by document, however many they are."""
         for batch in batches:
             found = []
             for document, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for start, part in _parts(np.frombuffer(_bytes(data), np.uint8), length):
                     codes, first, last = anchored_stretches(part, length)
-                    found.append((codes, np.full(len(codes), document), first + start, last + start))
-                if len(found) > 2000:
-                    yield _arrow(found, ["code", "document", "first", "last"])
-                    found = []
+                    found.append((codes, np.full(len(codes), document), first + start, last - first))
             if found:
-                yield _arrow(found, ["code", "document", "first", "last"])
+                codes, document, first, more = map(np.concatenate, zip(*found))
+                _, lead, same, n = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+                again = n[same] > 1
+                deal = np.where(again & (np.arange(len(codes)) != lead[same]), document, codes)
+                columns = (deal, document, again, codes % buckets, first, more)
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds)], names)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[int, list] = {}
@@ -208,9 +215,9 @@ def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> Da
                 document, order = batch["document"][row].as_py(), batch["order"][row].as_py()
                 data = _bytes(batch[text][row])
                 stretches = batch["stretches"][row].values.flatten()
-                for code, first, last in zip(*(c.to_pylist() for c in stretches)):
-                    runs.setdefault(code % buckets, []).append((data[first:last + length], order, document, first))
-                    size += last + length - first + 100
+                for bucket, first, more in zip(*(c.to_pylist() for c in stretches)):
+                    runs.setdefault(bucket, []).append((data[first:first + more + length], order, document, first))
+                    size += more + length + 100
                 if size > 16 * _BLOCK_BYTES:
                     yield _run_batch(runs)
                     runs, size = {}, 0
@@ -225,20 +232,16 @@ def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> Da
             runs.append((row["shared"], rest, row["orders"], row["documents"], row["firsts"]))
         return pa.Table.from_arrays([pa.array(c) for c in repeated_windows(runs, length)], ["document", "first", "last"])
 
-    found = docs.select("document", text).mapInArrow(anchor, "code long, document long, first int, last int")
-    often = found.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
-    stretches = found.join(often, "code").groupBy("document").agg(F.collect_list(F.struct("code", "first", "last")).alias("stretches"))
+    found = docs.select("document", text).mapInArrow(
+        anchor, "deal long, document long, again boolean, bucket int, first int, more int")
+    often = found.withColumn("n", F.count("*").over(Window.partitionBy("deal"))).where("again OR n > 1")
+    stretches = often.groupBy("document").agg(F.collect_list(F.struct("bucket", "first", "more")).alias("stretches"))
     runs = docs.join(stretches, "document").mapInArrow(
         sort, "bucket int, shared array<int>, sizes array<int>, rest binary, orders array<long>, documents array<long>, firsts array<int>")
     spans = runs.groupBy("bucket").applyInArrow(merge, "document long, first long, last long")
     return spans.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
-def _arrow(found: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = [np.int64, np.int64, np.int32, np.int32]
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(k)) for c, k in zip(zip(*found), kinds)], names)
-
-
 def _run_batch(runs: dict[int, list]) -> pa.RecordBatch:
     rows = []
     for bucket, stretches in runs.items():
