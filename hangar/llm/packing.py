@@ -27,6 +27,7 @@ from hangar.llm.units import UnitEncoder, take_runs, text_blocks
 
 #: Pieces in a group when each row also carries its token ids, and when rows are narrow.
 GROUP_WITH_IDS, GROUP_NARROW = 10_000, 100_000
+_ALONE = 1024
 
 
 class WordTokenizer:
@@ -176,16 +177,19 @@ def pack(pieces: DataFrame, documents: int, capacity: int = 4096, group: int = G
     """
     groups = max(1, -(-documents // group))
     columns = [c for c in pieces.columns if c != "slot"]
-    full = pieces.where(F.col("length") == capacity).select(
-        *columns, (-1 - F.col("slot") - F.shiftleft(F.spark_partition_id().cast("long"), 40)).alias("sequence_id"),
-        F.lit(0).cast("long").alias("offset"))
+    # Full pieces have a sequence each, so they stay in small groups of neighbours, numbered below zero.
+    alone = -1 - F.shiftleft(F.spark_partition_id().cast("long"), 28) - F.floor(F.col("slot") / _ALONE)
+    dealt = pieces.select(*columns, F.when(F.col("length") == capacity, alone).otherwise(F.col("slot") % groups).alias("pack_group"))
 
     def run(rows: pa.Table) -> pa.Table:
-        sequence, offset = best_fit(rows["length"].to_pylist(), capacity)
-        first = rows["pack_group"][0].as_py() << 32
-        return rows.drop_columns(["pack_group"]).append_column(
-            "sequence_id", pa.array(np.array(sequence, np.int64) + first)).append_column(
+        number = rows["pack_group"][0].as_py()
+        if number < 0:
+            sequence, offset = np.arange(len(rows)) + number * _ALONE, np.zeros(len(rows), np.int64)
+        else:
+            chosen, offset = best_fit(rows["length"].to_pylist(), capacity)
+            sequence = np.array(chosen, np.int64) + (number << 32)
+        return rows.drop_columns(["pack_group"]).append_column("sequence_id", pa.array(sequence)).append_column(
             "offset", pa.array(offset, pa.int64()))
 
-    short = pieces.where(F.col("length") < capacity).select(*columns, (F.col("slot") % groups).alias("pack_group"))
-    return short.groupBy("pack_group").applyInArrow(run, full.schema).unionAll(full)
+    schema = pieces.select(*columns).schema.add("sequence_id", "long").add("offset", "long")
+    return dealt.groupBy("pack_group").applyInArrow(run, schema)

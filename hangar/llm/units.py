@@ -11,7 +11,7 @@ import pyarrow as pa
 # Characters of text handled at a time, and distinct words remembered between blocks. Both only
 # bound memory: a longer document is a block of its own, and a full memory starts again.
 BLOCK_CHARS = 6_000_000
-MEMORY_UNITS = 600_000
+MEMORY_UNITS = 1_200_000
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
