@@ -54,7 +54,7 @@ def run_cycle(spark: SparkSession, steps: list[tuple[str, Callable[[], object]]]
             rows.append((name, "SUCCEEDED", None, scheduled, started, _now()))
         except Exception as exc:
             failed = True
-            rows.append((name, "FAILED", f"{type(exc).__name__}: {exc}"[:4000], scheduled, started, _now()))
+            rows.append((name, "FAILED", f"{type(exc).__name__}: {exc}", scheduled, started, _now()))
     spark.createDataFrame(rows, RUN_LOG_DDL).write.mode("append").parquet(run_log)
     return not failed
 
@@ -89,7 +89,8 @@ def incremental_cycle(spark: SparkSession, root: str,
     big = 1 << 40
     for wave in waves:
         flow.publish_registrations(wave, feed, big, mode="append")
-        run_cycle(spark, steps, run_log)
+        if not run_cycle(spark, steps, run_log):
+            raise RuntimeError(f"a step of the cycle failed; see the run log in {run_log}")
     before = flow.read_processed_catalog(spark, tables).count()
     run_cycle(spark, steps, run_log)
     after = flow.read_processed_catalog(spark, tables)

@@ -226,3 +226,9 @@ def catalog_files(pdf_listing: DataFrame, media: DataFrame, url_key: str,
         "last_modified",
         urls.build_file_url(F.col("relative_path"), url_key, url_expires, F.col("stage")).alias("file_url"),
     )
+
+
+def table_glob(root: str, name: str) -> str:
+    """A path pattern that matches one table only. Streams take a pattern where they refuse a file,
+    and read what it matches whether that is a file or a folder of part files."""
+    return f"{root}/{name[:-1]}[{name[-1]}]"

@@ -85,15 +85,15 @@ def stage_stream(spark: SparkSession, feed_dir: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The stage's registration feed as a stream of listing rows (bytes not selected).
 
-    Files of any age are taken: discovery never skips a file for its modified time.
+    Files of any age are taken: discovery never skips a file for its modified time. ``glob``
+    names one table below ``feed_dir``, stored as a file or as a folder of part files.
     """
     schema = STAGE_SCHEMA if glob else FEED_SCHEMA
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    path = stage_ops.table_glob(feed_dir, glob) if glob else feed_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(feed_dir).select(*stage_ops.LISTING_COLUMNS)
+    return reader.parquet(path).select(*stage_ops.LISTING_COLUMNS)
 
 
 def _run_stream(writer, max_batches: int | None):

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from hangar import session as sess
 from hangar.functions import text
 from hangar.operators import curation as cur
+from hangar.sources.stage import table_glob
 from hangar.sources.tables import FLIGHTS_SCHEMA, JSON_FEED_SCHEMA, MEDIA_LISTING_SCHEMA
 from hangar.streaming import merge
 
 
 def _source(spark: SparkSession, schema, root: str, table: str, max_files: int | None):
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet") \
-        .option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(root)
+    return reader.parquet(table_glob(root, f"{table}.parquet"))
 
 
 def _run(q) -> None:

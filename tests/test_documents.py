@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from hangar.functions.pdf import extract_or_error
 from hangar.plans import documents
-from test_text import python_shape
+from shaping import shape_of
 
 
 def test_text_shape_matches_python_rules(spark, data_dir):
@@ -13,7 +13,7 @@ def test_text_shape_matches_python_rules(spark, data_dir):
     for r in files.itertuples():
         pages, err = extract_or_error(r.content)
         if err is None:
-            n, chars, header, body, _ = python_shape(pages)
+            n, chars, header, body, _ = shape_of(pages)
             expected[(r.relative_path, r.registered_at.tz_convert(None).to_pydatetime())] = (n, chars, header, body)
     got = {(r.relative_path, r.registered_at): (r.pages, r.chars, list(r.metadata_lines), r.body_text)
            for r in documents.pdf_text_shape(spark, root).collect()}

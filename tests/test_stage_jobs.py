@@ -79,13 +79,13 @@ def test_reconcile_and_upsert(spark, root, staged):
 
 def test_revisions_pair_consecutive_pdf_versions(spark, root, staged):
     from hangar.functions.pdf import extract_or_error
-    from test_text import python_shape
+    from shaping import shape_of
     exp = set()
     for path, g in staged.sort_values("registered_at").groupby("relative_path"):
         shaped = []
         for r in g.itertuples():
             pages, err = extract_or_error(r.content)
-            shaped.append(None if err else (r, python_shape(pages)))
+            shaped.append(None if err else (r, shape_of(pages)))
         for old, new in zip(shaped, shaped[1:]):
             if old and new:
                 (o, so), (n, sn) = old, new

@@ -74,3 +74,13 @@ def test_cycle_logs_each_step_and_skips_after_failure(spark):
         ["SUCCEEDED", "FAILED", "SKIPPED"]
     assert "parse failed" in rows["DOCS_T2_PARSE"].error_message
     assert rows["DOCS_T3_PUBLISH"].query_start_time is None
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_path):
+    from hangar.plans import documents, streams
+    for name in ("flights", "media_listing", "staged_files"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job, key in ((streams.stream_quarter_stats, ["year", "quarter", "flights_cnt"]),
+                     (streams.stream_media_catalog, ["relative_path"]), (documents.ingest_file_metadata, ["file_name", "file_size"])):
+        rows = [sorted(map(tuple, job(spark, str(root)).select(*key).collect())) for root in (f"{data_dir}/sf0.001", tmp_path)]
+        assert rows[0] == rows[1] and rows[0]

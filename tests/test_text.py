@@ -5,14 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hangar.functions import text
-
-
-def python_shape(pages):
-    """Plain Python statement of the shaping rules (strip, splitlines, header, capped body)."""
-    full = "\n".join(p for p in pages if p).strip()
-    lines = [ln.strip() for ln in full.splitlines() if ln.strip()]
-    return (len(pages), len(full), lines[:10], "\n".join(lines[10:])[:150000],
-            len("\n".join(lines[10:])))
+from shaping import shape_of
 
 
 def spark_shape(spark, cases):
@@ -22,24 +15,25 @@ def spark_shape(spark, cases):
             for r in out]
 
 
+TEN = [f"L{i}" for i in range(1, 11)]
+#: Pages, and what they give: pages, characters, header lines, body, length of the whole body.
 CASES = [
-    [],
-    [None, "", "a"],
-    ["a", " ", "b"],
-    ["  a  \n\n b ", "c"],
-    ["a\r\nb\x0cc\x1cd"],
-    ["\ta\xa0"],
-    ["\U0001F600\xe9"],
-    ["\n".join(f"L{i}" for i in range(1, 11))],
-    ["\n".join(f"L{i}" for i in range(1, 13))],
-    ["\n".join(f"L{i}" for i in range(1, 11)), "x" * 150_001],
+    ([], (0, 0, [], "", 0)),
+    ([None, "", "a"], (3, 1, ["a"], "", 0)),
+    (["a", " ", "b"], (3, 5, ["a", "b"], "", 0)),
+    (["  a  \n\n b ", "c"], (2, 10, ["a", "b", "c"], "", 0)),
+    (["a\r\nb\x0cc\x1cd"], (1, 8, ["a", "b", "c", "d"], "", 0)),
+    (["\ta\xa0"], (1, 1, ["a"], "", 0)),
+    (["\U0001F600\xe9"], (1, 2, ["\U0001F600\xe9"], "", 0)),
+    (["\n".join(TEN)], (1, 30, TEN, "", 0)),
+    (["\n".join([*TEN, "L11", "L12"])], (1, 38, TEN, "L11\nL12", 7)),
+    (["\n".join(TEN), "x" * 150_001], (2, 150_032, TEN, "x" * 150_000, 150_001)),
 ]
 
 
 def test_shaping_edge_cases(spark):
-    got = spark_shape(spark, CASES)
-    assert got == [python_shape(c) for c in CASES]
-    assert got[-1][1] == 150_032 and len(got[-1][3]) == 150_000
+    assert spark_shape(spark, [pages for pages, _ in CASES]) == [shape for _, shape in CASES]
+    assert [shape_of(pages) for pages, _ in CASES] == [shape for _, shape in CASES]
 
 
 ALPHABET = string.ascii_letters[:6] + " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u2028\u2029\u3000\u2009\xe9"
@@ -47,8 +41,8 @@ ALPHABET = string.ascii_letters[:6] + " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=40)), max_size=4))
-def test_shaping_matches_python_string_methods(spark, pages):
-    assert spark_shape(spark, [pages]) == [python_shape(pages)]
+def test_shaping_of_any_pages(spark, pages):
+    assert spark_shape(spark, [pages]) == [shape_of(pages)]
 
 
 def test_report_id_from_path(spark):
