@@ -12,13 +12,14 @@ def last_flight_before(reports: DataFrame, flights: DataFrame) -> DataFrame:
     """Reports (report_id, tail_num, reported_at) with the tail's latest flight on or
     before the report's UTC date.
 
-    Flights are first reduced to the best flight per (tail, day) with a partial aggregate,
+    Flights of aircraft with reports are first reduced to the best flight per (tail, day) with a partial aggregate,
     so a busy aircraft contributes at most one row per day; reports and those daily rows
     are then merged per tail in date order and each report takes the last flight seen.
     Ties within a day: later scheduled departure, then origin, destination and flight
     number ascending.
     """
-    cand = flights.where(F.col("tail_num").isNotNull() & (F.col("cancelled") != 1))
+    asked = reports.select("tail_num").distinct()
+    cand = flights.where(F.col("tail_num").isNotNull() & (F.col("cancelled") != 1)).join(asked, "tail_num", "left_semi")
     daily = cand.groupBy("tail_num", "fl_date").agg(
         F.min_by(F.struct(*FLIGHT_COLS),
                  F.struct(-F.col("crs_dep_time"), "origin", "dest", "op_carrier_fl_num")).alias("f"))

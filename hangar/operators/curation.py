@@ -82,8 +82,14 @@ def clean_report_id(c: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """Body parses as JSON and its top level is an object."""
-    return F.try_parse_json(body).isNotNull() & F.ltrim(body).startswith("{")
+    """Body is one JSON object and nothing else.
+
+    The parser stops after the first value, so the body is parsed inside an array and inside an
+    object: text after the object breaks at least one of them.
+    """
+    inside = [F.concat(F.lit(a), body, F.lit(b)) for a, b in (("[", "]"), ('{"x":', "}"))]
+    both = F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull()
+    return F.coalesce(both & body.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:

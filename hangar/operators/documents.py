@@ -109,35 +109,24 @@ def with_payload(shaped: DataFrame) -> DataFrame:
     )
 
 
-# Most version keys a catalog batch may have for its key list to be broadcast to the stage
-# scan (two columns per key, a few tens of megabytes at the bound).
-MAX_BROADCAST_KEYS = 500_000
-
-
-def attach_content(raw_catalog: DataFrame, stage: DataFrame,
-                   max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def attach_content(raw_catalog: DataFrame, stage: DataFrame) -> DataFrame:
     """Join each raw catalog row to the bytes of the same file version.
 
-    A version is identified by path and modified time. One small aggregate measures the
-    catalog rows: their count and the range of their modified times. When the rows are few
-    (a micro-batch, counted against ``max_broadcast_keys``), the range becomes a literal
-    filter that the Parquet scan uses to skip row groups outside it, and the keys are
-    broadcast to the scan so only those files' bytes leave it. The bytes are then
-    hash-partitioned once on the version key (see :func:`spread_on`); collapsing exact
+    A version is identified by path and modified time. One small aggregate measures the range
+    of the catalog rows' modified times, which becomes a literal filter that the Parquet scan
+    uses to skip row groups outside it; a semi join then keeps only those files' bytes. The
+    bytes are hash-partitioned once on the version key (see :func:`spread_on`); collapsing exact
     copies and the final join reuse that partitioning, so the bytes cross the network once.
     """
-    content = stage.select(F.col("relative_path").alias("file_name"), "last_modified", "content")
-    keys = raw_catalog.select("file_name", "last_modified")
-    n, lo, hi = keys.agg(F.count(F.lit(1)), F.min("last_modified"), F.max("last_modified")).first()
-    if n == 0:
-        content = content.limit(0)
-    elif n <= max_broadcast_keys:
-        content = content.where(F.col("last_modified").between(F.lit(lo), F.lit(hi))) \
-            .join(F.broadcast(keys.distinct()), ["file_name", "last_modified"], "left_semi")
-    content = spread_on(content, ["file_name", "last_modified"]).dropDuplicates(["file_name", "last_modified"])
+    version = ["file_name", "last_modified"]
+    keys = raw_catalog.select(*version)
+    lo, hi = keys.agg(F.min("last_modified"), F.max("last_modified")).first()
+    content = stage.select(F.col("relative_path").alias("file_name"), "last_modified", "content") \
+        .where(F.col("last_modified").between(F.lit(lo), F.lit(hi))).join(keys.distinct(), version, "left_semi")
+    content = spread_on(content, version).dropDuplicates(version)
     # A sort-merge join keeps the output on the bytes' partitioning; a broadcast of the bytes
     # would leave the parse work on the catalog side's few partitions.
-    return raw_catalog.hint("merge").join(content, ["file_name", "last_modified"], "left")
+    return raw_catalog.hint("merge").join(content, version, "left")
 
 
 def parse_catalog_rows(raw_with_content: DataFrame, num_partitions: int | None = None) -> DataFrame:

@@ -121,10 +121,12 @@ def route_delay_stats(flights: DataFrame) -> DataFrame:
 def monthly_delay_trend(flights: DataFrame) -> DataFrame:
     """Monthly mean delay and its change from the previous calendar month.
 
+    A month in which no flight has a known delay stays, with a count of 0.
+
     The window runs over the monthly summary (one row per month), never over flight rows.
     """
-    monthly = known_delay(flights).groupBy(F.trunc("fl_date", "month").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("flights_cnt"), F.avg("arr_delay").alias("avg_arr_delay"))
+    monthly = flights.groupBy(F.trunc("fl_date", "month").alias("month_start")).agg(
+        F.count("arr_delay").alias("flights_cnt"), F.avg("arr_delay").alias("avg_arr_delay"))
     prev = monthly.select(
         F.add_months("month_start", 1).alias("month_start"),
         F.col("avg_arr_delay").alias("prev_avg"))
@@ -194,15 +196,16 @@ def distinct_tails(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("tail_num", rsd).cast("bigint").alias("tails"))
 
 
-def top_routes(flights: DataFrame, k: int = 20) -> DataFrame:
-    """Busiest routes per year.
+def top_routes(flights: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Busiest routes per year, counted in bounded memory.
 
-    Route counts come from a hash aggregate with map-side combining, whose state is one
-    counter per distinct route (bounded by airports squared, independent of row count), so
-    the counts are exact; the top k per year is then taken over that small table.
+    Each year keeps a sketch of the ``tracked`` most frequent routes; a count is off by a small
+    part of the year's flights at most, and exact while a year has fewer routes than that.
     """
-    counts = flights.groupBy(F.year("fl_date").cast("int").alias("year"), "origin", "dest").agg(
-        F.count(F.lit(1)).alias("flights"))
-    w = Window.partitionBy("year").orderBy(F.desc("flights"), "origin", "dest")
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "year", F.col("rank").cast("int").alias("rank"), "origin", "dest", "flights")
+    route = F.to_json(F.struct("origin", "dest"))
+    top = flights.select(F.year("fl_date").cast("int").alias("year"), route.alias("route")).groupBy("year").agg(
+        F.expr(f"approx_top_k(route, {k}, {tracked})").alias("top"))
+    rows = top.select("year", F.explode("top").alias("t")).select(
+        "year", F.from_json("t.item", "origin string, dest string").alias("route"), F.col("t.count").alias("flights"))
+    w = Window.partitionBy("year").orderBy(F.desc("flights"), "route")
+    return rows.select("year", F.row_number().over(w).alias("rank"), "route.origin", "route.dest", "flights")

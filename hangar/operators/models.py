@@ -9,15 +9,19 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def arrival_delay_model(flights: DataFrame, workspace: str) -> DataFrame:
     """Linear model of arrival delay; trains on 2018-2019, tests on 2020.
 
     Saves the fitted pipeline and the test predictions under ``workspace`` and returns one
-    row per split with the model's and the training-mean baseline's mean absolute error.
+    row per split with the model's and the training-mean baseline's mean absolute error. An unknown
+    departure time or distance counts as 0. The prepared rows are stored once for all fitting passes.
     """
     rows = flights.distinct().where(F.col("arr_delay").isNotNull() & F.col("dep_delay").isNotNull()) \
         .withColumn("fl_month", F.month("fl_date").cast("double")) \
-        .withColumn("yr", F.year("fl_date"))
+        .withColumn("yr", F.year("fl_date")).fillna(0, ["crs_dep_time", "distance"])
+    rows.write.parquet(f"{workspace}/rows")
+    rows = flights.sparkSession.read.parquet(f"{workspace}/rows")
     train = rows.where(F.col("yr").isin(2018, 2019))
     test = rows.where(F.col("yr") == 2020)
     cats = ["op_carrier", "origin", "dest"]
@@ -25,7 +29,7 @@ def arrival_delay_model(flights: DataFrame, workspace: str) -> DataFrame:
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=["dep_delay", "fl_month", "crs_dep_time", "distance"]
-                          + [f"{c}_v" for c in cats], outputCol="features", handleInvalid="skip")
+                          + [f"{c}_v" for c in cats], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="arr_delay", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[*idx, ohe, vec, lr]).fit(train)
     model.write().overwrite().save(f"{workspace}/model")
@@ -74,6 +78,8 @@ def severity_model(chosen: DataFrame, parts: DataFrame, workspace: str) -> DataF
     feats = severity_features(chosen, parts)
     num = F.regexp_extract("report_id", r"^R(\d+)", 1)
     feats = feats.withColumn("is_test", (num != "") & (num.try_cast("long") % 5 == 0))
+    feats.write.parquet(f"{workspace}/features")
+    feats = chosen.sparkSession.read.parquet(f"{workspace}/features")
     feature_cols = [c for c in feats.columns if c not in ("report_id", "severity", "is_test")]
     label = StringIndexer(inputCol="severity", outputCol="label", handleInvalid="keep").fit(feats)
     vec = VectorAssembler(inputCols=feature_cols, outputCol="features")

@@ -1,8 +1,8 @@
 """Helpers shared by the jobs: URL settings, materialised intermediate tables, the document flow.
 
-Intermediate tables are written once per session below ``spark.checkpoint.dir`` and read
-back, which cuts lineage and lets later jobs reuse them the way the scheduled pipeline's
-downstream steps read the tables its upstream steps wrote.
+Intermediate tables are stored below ``spark.checkpoint.dir`` and read back, which cuts lineage
+and lets later jobs reuse them the way the scheduled pipeline's downstream steps read the tables
+its upstream steps wrote. They are made anew when the files of their input tables change.
 """
 
 from __future__ import annotations
@@ -45,24 +45,38 @@ def _tag(*parts: str) -> str:
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
 
 
-def materialized(spark: SparkSession, name: str, root: str,
+def stored_name(spark: SparkSession, name: str, root: str, inputs: list[str]) -> str:
+    """A name for a table made from ``inputs`` that changes when their files change."""
+    version = sess.files_version(spark, *[f"{root}/{table}.parquet" for table in inputs])
+    return f"{name}-{_tag(root, version)}"
+
+
+def materialized(spark: SparkSession, name: str, root: str, inputs: list[str],
                  build: Callable[[], DataFrame]) -> DataFrame:
-    """Write ``build()`` once per session and input root, then read the stored table."""
-    path = sess.shared_path(spark, f"{name}-{_tag(root)}")
+    """The stored result of ``build()``, which reads the tables ``inputs`` below ``root``.
+
+    It is written when there is none yet for the files that those tables have now.
+    """
+    path = sess.shared_path(spark, stored_name(spark, name, root, inputs))
     if not sess.path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def document_flow(spark: SparkSession, root: str) -> flow.DocumentTables:
-    """The document flow over the stage at ``root``, run once per session and reused.
+    """The tables of the document flow over the stage at ``root``, brought up to date.
 
-    Runs the ingest and parse streams to completion; later calls find the tables in place.
+    When the stage's files have changed since the last call, their listing is appended to a
+    registration feed and both streams run to completion. They take up the versions they have
+    not seen, whether those came in a new file or in one that replaced another.
     """
     tables = flow.DocumentTables(sess.shared_path(spark, f"documents-{_tag(root)}"))
-    marker = f"{tables.root}/_complete"
+    marker = f"{tables.root}/_complete/{stored_name(spark, 'stage', root, ['staged_files'])}"
     if not sess.path_exists(spark, f"{marker}/_SUCCESS"):
-        run_document_flow(spark, root, tables)
+        feed = f"{tables.root}/registration_feed"
+        flow.append_registrations(src.stage_listing(spark, root), feed)
+        flow.run_ingest(spark, feed, tables, url_key(spark), url_expires(spark))
+        flow.run_parse(spark, src.stage_files(spark, root), tables)
         spark.range(1).write.mode("overwrite").parquet(marker)
     return tables
 

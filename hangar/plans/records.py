@@ -22,14 +22,14 @@ def _parsed_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_records(spark: SparkSession, root: str) -> DataFrame:
-    """Typed master lines, stored once per session."""
-    return common.materialized(spark, "master_records", root,
+    """Typed master lines, stored until the feed's files change."""
+    return common.materialized(spark, "master_records", root, ["damage_report_json"],
                                lambda: cur.master_records(_parsed_master(spark, root)))
 
 
 def latest_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of every report, stored once per session."""
-    return common.materialized(spark, "latest_reports", root,
+    """The newest version of every report, stored until the feed's files change."""
+    return common.materialized(spark, "latest_reports", root, ["damage_report_json"],
                                lambda: cur.latest_versions(master_records(spark, root)))
 
 
@@ -136,8 +136,9 @@ def curated_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curated_table(spark: SparkSession, root: str) -> DataFrame:
-    """The curated table, built once per session for downstream reports."""
-    return common.materialized(spark, "curated_damage", root, lambda: cur.curated_records(
+    """The curated table, stored for downstream reports until its inputs' files change."""
+    inputs = ["damage_report_json", "damage_txn_json", "media_listing", "locations"]
+    return common.materialized(spark, "curated_damage", root, inputs, lambda: cur.curated_records(
         master_records(spark, root), cur.parse_txn(src.txn_json(spark, root)),
         src.media_listing(spark, root), src.locations(spark, root)))
 

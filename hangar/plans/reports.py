@@ -19,6 +19,7 @@ from hangar import session as sess
 from hangar.functions import text
 from hangar.operators import flights as fl
 from hangar.plans import common, records
+from hangar.sources import stage
 from hangar.sources import tables as src
 
 DOCUMENT_COLUMNS = ["report_id", "file_name", "file_url", "file_size", "last_modified",
@@ -30,19 +31,20 @@ LAKE_DATABASE = "hangar_lake"
 
 
 def stored_period_flights(spark: SparkSession, root: str) -> DataFrame:
-    """The flight table laid out in its stored year/quarter/month partitions (built once).
+    """The flight table laid out in its stored year/quarter/month partitions, built once for the files the table has.
 
     The layout is registered as a catalog table with its partitions recorded, so a query
     that filters on year and quarter lists only those folders instead of the whole table.
     """
-    tag = common._tag(root)
-    name = f"{LAKE_DATABASE}.flights_by_stored_period_{tag}"
+    stored = common.stored_name(spark, "flights_by_stored_period", root, ["flights"])
+    folder = sess.shared_path(spark, stored)
+    table = f"flights_by_stored_period_{common._tag(folder)}"
+    name = f"{LAKE_DATABASE}.{table}"
     if not spark.catalog.tableExists(name):
-        path = sess.shared_path(spark, f"flights_by_stored_period-{tag}")
-        if not sess.path_exists(spark, f"{path}/_SUCCESS"):
-            fl.write_partitioned(src.flights(spark, root), path)
+        if not sess.path_exists(spark, f"{folder}/_SUCCESS"):
+            fl.write_partitioned(src.flights(spark, root), folder)
         src.register_partitioned(spark, LAKE_DATABASE, sess.shared_path(spark, "lake.db"),
-                                 f"flights_by_stored_period_{tag}", path, src.FLIGHTS_SCHEMA,
+                                 table, folder, src.FLIGHTS_SCHEMA,
                                  fl.PARTITION_KEYS)
     return spark.table(name)
 
@@ -136,8 +138,7 @@ def pruning_comparison(spark: SparkSession, root: str, year: int = PERIOD_YEAR,
         row = agg.collect()[0]
         files, size = _scan_metrics(agg)
         out.append((name, int(row["rows"]), row["avg"], files, size))
-    a = fl.known_delay(scans["partition"])
-    b = fl.known_delay(scans["date_range"])
+    a, b = scans["partition"], scans["date_range"]
     same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     return spark.createDataFrame(
         [(n, r, v, f, s, same) for n, r, v, f, s in out],
@@ -147,9 +148,10 @@ def pruning_comparison(spark: SparkSession, root: str, year: int = PERIOD_YEAR,
 def stage_validation_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts at every stage of the document flow, for an operator to check a run."""
     listing = src.stage_listing(spark, root)
+    known = common.raw_catalog(spark, root).select(F.col("file_name").alias("relative_path"), "last_modified")
     counts = {
         "stage_files": listing.where(F.col("removed_at").isNull()).select("relative_path").distinct().count(),
-        "pending_changes": 0,
+        "pending_changes": stage.file_versions(listing).join(known, ["relative_path", "last_modified"], "left_anti").count(),
         "raw_catalog": common.raw_catalog(spark, root).count(),
         "processed_catalog": common.processed_catalog(spark, root).count(),
         "quarantined": common.quarantine(spark, root).count(),

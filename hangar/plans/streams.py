@@ -86,13 +86,13 @@ def incremental_cycle(spark: SparkSession, root: str,
     steps = document_cycle_steps(spark, root, feed, tables)
     waves = [listing.where(F.col("registered_at") < F.lit(second_wave_from)),
              listing.where(F.col("registered_at") >= F.lit(second_wave_from))]
-    big = 1 << 40
     for wave in waves:
-        flow.publish_registrations(wave, feed, big, mode="append")
+        flow.append_registrations(wave, feed)
         if not run_cycle(spark, steps, run_log):
             raise RuntimeError(f"a step of the cycle failed; see the run log in {run_log}")
     before = flow.read_processed_catalog(spark, tables).count()
-    run_cycle(spark, steps, run_log)
+    if not run_cycle(spark, steps, run_log):
+        raise RuntimeError(f"a step of the idle cycle failed; see the run log in {run_log}")
     after = flow.read_processed_catalog(spark, tables)
     if after.count() != before:
         raise RuntimeError("an idle cycle added catalog rows")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job assumes: UTC clock, adaptive execution with skew handling, Arrow
 # batches small enough that a batch of PDF bytes fits comfortably in a Python worker, and
@@ -61,6 +62,14 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/hangar/shared/{name}"
 
 
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """A digest of names, sizes and modification times of the files at ``paths``; it changes
+    when a file is added, removed or replaced. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    count, code = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}-{(code or 0) % 2 ** 64:016x}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop so that any file system works."""
     jvm = spark._jvm

@@ -72,11 +72,11 @@ def refresh_changes(
     """
     start = _ts(first_refresh)
     end = _ts(last_refresh)
-    step = int(every.total_seconds())
-    last_k = F.floor((F.unix_seconds(end) - F.unix_seconds(start)) / step)
+    step = every // dt.timedelta(microseconds=1)
+    last_k = F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(step))
 
     def first_at_or_after(ts: Column) -> Column:
-        k = F.ceil((F.unix_seconds(ts) - F.unix_seconds(start)) / F.lit(step))
+        k = F.ceil((F.unix_micros(ts) - F.unix_micros(start)) / F.lit(step))
         return F.greatest(k, F.lit(0))
 
     v = file_versions(listing).select(
@@ -107,7 +107,7 @@ def refresh_changes(
     )
 
     def at_k(k: Column) -> Column:
-        return F.timestamp_seconds(F.unix_seconds(start) + k * F.lit(step))
+        return F.timestamp_micros(F.unix_micros(start) + k * F.lit(step))
 
     inserts = flagged.where(~F.col("skip_insert")).select(
         at_k(F.col("k_in")).alias("refreshed_at"), "relative_path", "size", "last_modified",
@@ -185,11 +185,10 @@ def read_file_bytes(catalog: DataFrame, stage: DataFrame, url_key: str,
         urls.url_path(F.col("file_url")).alias("url_path"),
     )
     digests = (
-        stage.select(F.col("relative_path").alias("url_path"), "last_modified", "content")
+        stage.select(F.col("relative_path").alias("url_path"), "last_modified",
+                     F.length("content").cast("bigint").alias("n_bytes"),
+                     F.sha2(F.col("content"), 256).alias("sha256"))
         .dropDuplicates(["url_path", "last_modified"])
-        .select("url_path", "last_modified",
-                F.length("content").cast("bigint").alias("n_bytes"),
-                F.sha2(F.col("content"), 256).alias("sha256"))
     )
     joined = checked.join(digests, ["url_path", "last_modified"], "left")
     ok = F.col("ok") & (F.col("url_path") == F.col("file_name"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,18 +130,27 @@ def run_ingest(spark: SparkSession, feed_dir: str, tables: DocumentTables, url_k
         stage_ops.VERSION_KEY)
     rows = stage_ops.raw_catalog_rows(versions, url_key, url_expires)
     if max_files_per_trigger:
-        rows = rows.coalesce(1)
+        rows = rows.repartition(1)
     writer = (rows.writeStream.format("parquet")
               .option("checkpointLocation", tables.ingest_checkpoint)
               .option("path", tables.raw_catalog)
               .outputMode("append"))
-    return _batches_with_data(_run_stream(writer, max_batches))
+    return _committed(spark, tables.ingest_checkpoint, lambda: _run_stream(writer, max_batches))
 
 
-def _batches_with_data(q) -> int:
-    """Micro-batches of this run that read rows, from the query's recent progress reports
-    (Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` of them)."""
-    return sum(1 for p in q.recentProgress if p.get("numInputRows", 0) > 0) if q.recentProgress else 0
+def _committed(spark: SparkSession, checkpoint: str, run: Callable[[], object]) -> int:
+    """Run a stream and count the micro-batches it committed, by the last batch in its checkpoint."""
+
+    def last() -> int:
+        jvm = spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
+    before = last()
+    run()
+    return last() - before
 
 
 def parse_batch(batch: DataFrame, batch_id: int, stage: DataFrame, tables: DocumentTables) -> None:
@@ -165,7 +175,7 @@ def run_parse(spark: SparkSession, stage: DataFrame, tables: DocumentTables,
     writer = (raw.writeStream
               .foreachBatch(lambda df, bid: parse_batch(df, bid, stage, tables))
               .option("checkpointLocation", tables.parse_checkpoint))
-    return _batches_with_data(_run_stream(writer, max_batches))
+    return _committed(spark, tables.parse_checkpoint, lambda: _run_stream(writer, max_batches))
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -233,3 +243,12 @@ def publish_registrations(listing: DataFrame, feed_dir: str, versions_per_file:
      .withColumn("content", F.lit(None).cast("binary"))
      .write.mode(mode).partitionBy("feed_block").parquet(feed_dir))
     return blocks.select("feed_block").distinct().count()
+
+
+def append_registrations(listing: DataFrame, feed_dir: str) -> None:
+    """Add the stage's registered versions to a feed, in as many files as the listing has tasks.
+
+    Versions that the feed has already may come again; the ingest stream takes each once.
+    """
+    (stage_ops.file_versions(listing).withColumn("content", F.lit(None).cast("binary"))
+     .write.mode("append").parquet(f"{feed_dir}/feed_block=0"))
