@@ -63,11 +63,20 @@ def distinct_vectors(vectors: DataFrame, key: str, vector: str, copies: int) ->
     return few.withColumn("node", F.min("id").over(Window.partitionBy("vector"))).select("node", "id", "vector")
 
 
-def _best(edges: DataFrame, count: int, group: str = "node") -> DataFrame:
-    """The ``count`` best rows of every ``group``, each other vector once."""
-    best = Window.partitionBy(group).orderBy(F.desc("score"), "other")
-    return (edges.groupBy(group, "other").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).drop("rank"))
+def _best(edges: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best rows of every node; ``edges`` has each pair once."""
+    best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
+    return edges.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).drop("rank")
+
+
+def _merged(edges: DataFrame) -> DataFrame:
+    """Each pair once, with its score."""
+    return edges.groupBy("node", "other").agg(F.max("score").alias("score"))
+
+
+def _backward(edges: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best of the nodes that point to a node."""
+    return _best(edges.selectExpr("other AS node", "node AS other", "score"), count)
 
 
 def _leaf_edges(nodes: DataFrame, count: int) -> DataFrame:
@@ -118,14 +127,16 @@ def _descend(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Better edges, found by comparing the members of every neighbourhood with each other."""
     worst = edges.groupBy("node").agg(
         F.when(F.count("*") < DEGREE, F.lit(-2.0)).otherwise(F.min("score")).cast("float").alias("worst"))
-    backward = _best(edges.selectExpr("other AS node", "node AS other", "score"), BACKWARD)
-    members = edges.select("node", "other").unionAll(backward.select("node", "other")).unionAll(
-        nodes.selectExpr("node", "node AS other")).distinct().toDF("centre", "node")
+    members = edges.select("node", "other").unionAll(_backward(edges, BACKWARD).select("node", "other")).unionAll(
+        nodes.selectExpr("node", "node AS other")).toDF("centre", "node")
     rows = members.join(nodes.join(worst, "node", "left"), "node").select(
         "centre", "node", F.coalesce("worst", F.lit(-2.0).cast("float")).alias("worst"), "packed")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _cut(batches, lambda centres: int(np.searchsorted(centres, centres[-1]))):
+            centres, ids = part.column(0).to_numpy(), part.column(1).to_numpy()
+            once = (np.diff(centres, prepend=centres[0] - 1) != 0) | (np.diff(ids, prepend=ids[0] - 1) != 0)
+            part = part.filter(pa.array(once))  # two vectors that point to each other come twice
             centres, ids, worst_of = (part.column(i).to_numpy() for i in range(3))
             vectors = _packed(part.column(3))
             starts = np.flatnonzero(np.diff(centres, prepend=centres[0] - 1))
@@ -139,13 +150,13 @@ def _descend(edges: DataFrame, nodes: DataFrame) -> DataFrame:
                 found.append((ids[a + row], ids[a + at[row, column]], score[row, column]))
             yield _edges(*(np.concatenate(f) for f in zip(*found)))
 
-    better = rows.repartition("centre").sortWithinPartitions("centre").mapInArrow(compare, _EDGE)
-    return _best(edges.unionAll(better), DEGREE)
+    better = rows.repartition("centre").sortWithinPartitions("centre", "node").mapInArrow(compare, _EDGE)
+    return _best(_merged(edges.unionAll(better)), DEGREE)
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
     """(node, other, score): up to ``DEGREE`` near neighbours of each of ``nodes`` (node, packed)."""
-    edges = _best(_leaf_edges(nodes, nodes.count()), DEGREE).checkpoint()
+    edges = _best(_merged(_leaf_edges(nodes, nodes.count())), DEGREE).checkpoint()
     for _ in range(DESCENTS):
         edges = _descend(edges, nodes).checkpoint()
     return edges
@@ -159,7 +170,7 @@ def _scored(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             if len(b):
                 yield _edges(b.column(0).to_numpy(), b.column(1).to_numpy(), (_packed(b.column(2)) * _packed(b.column(3))).sum(1))
 
-    rows = pairs.join(nodes.withColumnRenamed("packed", "a"), "node").join(nodes.toDF("other", "b"), "other")
+    rows = pairs.select("node", "other").join(nodes.toDF("other", "b"), "other").join(nodes.toDF("node", "a"), "node")
     return rows.select("node", "other", "a", "b").mapInArrow(score, _EDGE)
 
 
@@ -167,12 +178,10 @@ def search(starts: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Greedy search for every node of ``starts``: (node, other, score) of the best vectors in view."""
     seen = starts.selectExpr("node", "node AS other", "CAST(1 AS FLOAT) AS score").distinct()
     fresh = seen
-    backward = _best(edges.selectExpr("other AS node", "node AS other", "score"), DEGREE)
-    onward = edges.select("node", "other").unionAll(backward.select("node", "other")).distinct().toDF("other", "next").checkpoint()
+    onward = edges.unionAll(_backward(edges, DEGREE)).select("node", "other").toDF("other", "next").checkpoint()
     for _ in range(STEPS):
-        reached = fresh.join(onward, "other").select("node", F.col("next").alias("other")).distinct()
-        reached = reached.join(seen, ["node", "other"], "left_anti")
-        found = _scored(reached, nodes).withColumn("fresh", F.lit(True))
+        reached = fresh.join(onward, "other").select("node", F.col("next").alias("other"), F.lit(None).cast("float").alias("score"))
+        found = _scored(_merged(reached.unionAll(seen)).where("score IS NULL"), nodes).withColumn("fresh", F.lit(True))
         view = found.unionAll(seen.withColumn("fresh", F.lit(False)))
         best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
         view = view.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= BEAM).checkpoint()
