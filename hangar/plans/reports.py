@@ -27,7 +27,6 @@ DOCUMENT_COLUMNS = ["report_id", "file_name", "file_url", "file_size", "last_mod
 SUMMARY_COLUMNS = ["ontime_year", "ontime_quarter", "flights_cnt", "avg_arr_delay"]
 PERIOD_YEAR, PERIOD_QUARTER = 2019, "Q1"
 PERIOD_START, PERIOD_END = dt.date(2019, 1, 1), dt.date(2019, 4, 1)
-LAKE_DATABASE = "hangar_lake"
 
 
 def stored_period_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -39,11 +38,11 @@ def stored_period_flights(spark: SparkSession, root: str) -> DataFrame:
     stored = common.stored_name(spark, "flights_by_stored_period", root, ["flights"])
     folder = sess.shared_path(spark, stored)
     table = f"flights_by_stored_period_{common._tag(folder)}"
-    name = f"{LAKE_DATABASE}.{table}"
+    name = f"{src.LAKE_DATABASE}.{table}"
     if not spark.catalog.tableExists(name):
         if not sess.path_exists(spark, f"{folder}/_SUCCESS"):
             fl.write_partitioned(src.flights(spark, root), folder)
-        src.register_partitioned(spark, LAKE_DATABASE, sess.shared_path(spark, "lake.db"),
+        src.register_partitioned(spark, src.LAKE_DATABASE, sess.shared_path(spark, "lake.db"),
                                  table, folder, src.FLIGHTS_SCHEMA,
                                  fl.PARTITION_KEYS)
     return spark.table(name)

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Database of the tables that jobs declare over their own folders.
+LAKE_DATABASE = "hangar_lake"
+
 STAGE_LISTING_SCHEMA = T.StructType(
     [
         T.StructField("relative_path", T.StringType()),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hangar import session as sess
 from hangar.operators import documents as docs
 from hangar.operators import ordering
 from hangar.sources import stage as stage_ops
-from hangar.sources.tables import STAGE_SCHEMA
+from hangar.sources.tables import LAKE_DATABASE, STAGE_SCHEMA
 
 RAW_CATALOG_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -65,18 +67,19 @@ class DocumentTables:
         return f"{self.root}/_checkpoints/parse"
 
 
-def declare_raw_catalog(spark: SparkSession, tables: DocumentTables,
-                        name: str = "raw_file_catalog") -> None:
+def declare_raw_catalog(spark: SparkSession, tables: DocumentTables) -> str:
     """Declare the raw catalog as a typed table over its folder, with a default load time.
 
-    SQL writers that leave ``insert_ts`` out get the load time. The ingest stream writes the
-    same folder through its sink; the declaration only gives SQL users the table.
+    The table gets a new name in the library's own database, so no other table is touched; the
+    qualified name is returned. It is for reading: rows come in through the ingest stream only.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    name = f"{LAKE_DATABASE}.raw_file_catalog_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {LAKE_DATABASE} LOCATION '{sess.shared_path(spark, 'lake.db')}'")
     spark.sql(
         f"CREATE TABLE {name} (file_name STRING, file_url STRING, file_size BIGINT, "
         "last_modified TIMESTAMP, insert_ts TIMESTAMP DEFAULT current_timestamp()) "
         f"USING parquet LOCATION '{tables.raw_catalog}'")
+    return name
 
 
 FEED_SCHEMA = T.StructType(STAGE_SCHEMA.fields + [T.StructField("feed_block", T.LongType())])

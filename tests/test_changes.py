@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangar.operators import curation, flights
-from hangar.plans import common, records, reports
+from hangar.plans import common, documents, records, reports
 from hangar.sources import stage
 
 UTC = dt.timezone.utc
@@ -75,3 +75,12 @@ def test_misfiled_row_without_delay_makes_scans_differ(spark, tmp_path, data_dir
     right.limit(1).withColumns({"year": F.lit(2018), "arr_delay": F.lit(None).cast("double")}) \
         .write.mode("append").parquet(f"{tmp_path}/flights.parquet")
     assert not reports.pruning_comparison(spark, str(tmp_path)).first().same_rows
+
+
+def test_ingest_leaves_other_tables_alone(spark, data_dir):
+    spark.sql("CREATE TABLE IF NOT EXISTS raw_file_catalog (own INT) USING parquet")
+    try:
+        assert documents.ingest_file_metadata(spark, f"{data_dir}/sf0.001").count() > 0
+        assert spark.table("raw_file_catalog").columns == ["own"]
+    finally:
+        spark.sql("DROP TABLE raw_file_catalog")
