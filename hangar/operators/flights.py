@@ -209,3 +209,58 @@ def top_routes(flights: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFr
         "year", F.from_json("t.item", "origin string, dest string").alias("route"), F.col("t.count").alias("flights"))
     w = Window.partitionBy("year").orderBy(F.desc("flights"), "route")
     return rows.select("year", F.row_number().over(w).alias("rank"), "route.origin", "route.dest", "flights")
+
+
+def around_reports(reports: DataFrame, flights: DataFrame, days: int = 30) -> DataFrame:
+    """Per report (report_id, tail_num, severity, reported_at): its aircraft's flights in the ``days``
+    before and after the day of the report, and the days until it first flew again.
+
+    Repeated flight rows count once. Only aircraft with reports are read on, and their flights are
+    added up by day before they meet the reports, so a report never meets more rows than there are days.
+    """
+    tails = reports.select("tail_num").where(F.col("tail_num").isNotNull()).distinct()
+    flown = F.coalesce(F.col("cancelled") != 1, F.lit(True))
+    daily = flights.join(tails, "tail_num", "left_semi").distinct().groupBy("tail_num", "fl_date").agg(
+        F.count_if(flown).alias("flown"), F.count_if(~flown).alias("cancelled"),
+        F.sum("arr_delay").alias("delay"), F.count("arr_delay").alias("delays"))
+    gap = F.date_diff("fl_date", F.to_date("reported_at"))
+    spans = {"before": gap.between(-days, -1), "after": gap.between(1, days)}
+
+    def total(column: str, span: str) -> Column:
+        return F.sum(F.when(spans[span], F.col(column)))
+
+    return reports.select("report_id", "tail_num", "severity", "reported_at").join(daily, "tail_num", "left").groupBy(
+        "report_id", "tail_num", "severity").agg(
+        *[F.coalesce(total(kind, span), F.lit(0)).cast("long").alias(f"{kind}_{span}")
+          for kind in ("flown", "cancelled") for span in spans],
+        *[F.try_divide(total("delay", span), total("delays", span)).alias(f"avg_delay_{span}") for span in spans],
+        F.min(F.when((gap > 0) & (F.col("flown") > 0), gap)).alias("days_idle"))
+
+
+def turn_delays(flights: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per airport: minutes of delay with which aircraft arrive, passed on to their next departure or absorbed.
+
+    A turn is a flight and the aircraft's very next one, if that leaves from where the first landed, at
+    most a day after the first left. Aircraft are followed month by month, so that one with very many
+    flights is spread over tasks; the first day of a month also counts as the end of the month before.
+    """
+    day, month = 1440, 30 * 1440
+    clock = F.col("crs_dep_time")
+    offsets = locations.select(F.col("code").alias("origin"), "utc_offset_min")
+    number = ["origin", "dest", "op_carrier", "op_carrier_fl_num"]
+    legs = (flights.where("tail_num IS NOT NULL AND cancelled != 1")
+            .groupBy("tail_num", "fl_date", "crs_dep_time", *number)
+            .agg(F.max("arr_delay").alias("arr_delay"), F.max("dep_delay").alias("dep_delay"))
+            .join(offsets, "origin")
+            .withColumn("left_at", F.unix_date("fl_date") * day + F.floor(clock / 100) * 60 + clock % 100 - F.col("utc_offset_min")))
+    own = F.floor(F.col("left_at") / month)
+    both = F.when(F.col("left_at") - own * month <= day, F.array(own, own - 1)).otherwise(F.array(own))
+    following = F.lead(F.struct("origin", "left_at", "dep_delay")).over(Window.partitionBy("tail_num", "month").orderBy("left_at", *number))
+    turns = (legs.withColumn("month", F.explode(both)).withColumn("next", following)
+             .where((F.col("month") == own) & (F.col("next.origin") == F.col("dest"))
+                    & (F.col("next.left_at") - F.col("left_at") <= day)
+                    & F.col("arr_delay").isNotNull() & F.col("next.dep_delay").isNotNull()))
+    late, passed = F.greatest("arr_delay", F.lit(0.0)), F.greatest("next.dep_delay", F.lit(0.0))
+    return turns.groupBy(F.col("dest").alias("airport")).agg(
+        F.count("*").alias("turns"), F.sum(late).alias("minutes_in"), F.sum(F.least(late, passed)).alias("minutes_passed"),
+    ).withColumn("minutes_absorbed", F.col("minutes_in") - F.col("minutes_passed"))

@@ -1,14 +1,19 @@
-"""Great-circle distances and nearest-location lookup."""
+"""Great-circle distances and the nearest of many places."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hangar.session import checkpoint_root
+
 EARTH_RADIUS_KM = 6371.0088
-# Upper bound on the known locations shipped to every task as one array value. A
-# location row is four fields, so the bound keeps the value under a few megabytes.
-MAX_SHIPPED_LOCATIONS = 100_000
+#: How often each axis is halved down to the smallest cells, which are about 3 km wide.
+HALVINGS = 12
+#: Halvings from one level of cells to the next, so a cell has at most 64 cells inside.
+_STEP = 2
+#: Slack when distances on the unit sphere are compared, far above rounding errors (6 mm).
+_SLACK = 1e-9
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -20,64 +25,62 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
 
 
-def nearest(points: DataFrame, locations: DataFrame,
-            max_locations: int = MAX_SHIPPED_LOCATIONS) -> DataFrame:
-    """For each point (report_id, lat, lon), the nearest location and its distance.
+def _on_sphere(lat: Column, lon: Column) -> dict[str, Column]:
+    """Coordinates on the unit sphere, which has neither a date line nor poles."""
+    return {"x": F.cos(F.radians(lat)) * F.cos(F.radians(lon)),
+            "y": F.cos(F.radians(lat)) * F.sin(F.radians(lon)),
+            "z": F.sin(F.radians(lat))}
 
-    Up to ``max_locations`` (checked by counting), the locations are attached to every point
-    as one array value through a scalar subquery, so the points are never shuffled or
-    joined; each task scans the array for its points. Beyond the bound the exact banded
-    search of :func:`nearest_banded` is used. Ties go to the smaller location_id.
-    """
-    if locations.count() > max_locations:
-        return nearest_banded(points, locations)
-    ref = locations.select(F.collect_list(F.struct(
-        F.col("location_id").alias("location_id"), F.col("code").alias("code"),
-        F.col("lat").alias("lat"), F.col("lon").alias("lon"))).alias("locs")).scalar()
-    with_ref = points.select("report_id", "lat", "lon", ref.alias("_ref"))
-    scored = with_ref.select(
-        "report_id", "lat", "lon",
-        F.array_min(F.transform("_ref", lambda a: F.struct(
-            haversine_km(F.col("lat"), F.col("lon"), a["lat"], a["lon"]).alias("d"),
-            a["location_id"].alias("location_id"), a["code"].alias("code")))).alias("best"))
-    return scored.select("report_id", "lat", "lon", F.col("best.location_id").alias("location_id"),
-                         F.col("best.code").alias("code"), F.col("best.d").alias("distance_km"))
-
-
-def nearest_banded(points: DataFrame, locations: DataFrame, band_deg: float = 1.0) -> DataFrame:
-    """Exact nearest location without shipping the location list to every task.
-
-    Locations and points fall into latitude bands of ``band_deg`` degrees. A point first
-    looks at locations within ``k`` bands of its own (an equi-join on the band number); any
-    location outside those bands is at least ``k * band_deg`` degrees of latitude away, so
-    a candidate nearer than that great-circle distance is final. Points without a final
-    answer widen ``k`` (doubling) until every band is searched.
+
+def _cell(level: int) -> Column:
+    """Number of the cube of space around (x, y, z) after ``level`` halvings of each axis."""
+    size = 1 << level
+    x, y, z = [F.least(F.floor((F.col(axis) + 1) * (size / 2)), F.lit(size - 1)) for axis in "xyz"]
+    return (x * size + y) * size + z
+
+
+def _apart(other: Column) -> Column:
+    """Straight distance between (x, y, z) and the same fields of ``other``."""
+    return F.sqrt(sum(F.pow(F.col(axis) - other[axis], 2) for axis in "xyz"))
+
+
+def _gap(cell: Column, level: int) -> Column:
+    """Straight distance between (x, y, z) and the nearest corner, edge or side of a cell."""
+    size = 1 << level
+    place = {"x": F.floor(cell / (size * size)), "y": F.floor(cell / size) % size, "z": cell % size}
+    low = {axis: at * (2 / size) - 1 for axis, at in place.items()}
+    return F.sqrt(sum(F.pow(F.greatest(low[a] - F.col(a), F.col(a) - low[a] - 2 / size, F.lit(0.0)), 2) for a in "xyz"))
+
+
+def nearest(points: DataFrame, places: DataFrame, key: str, others: list[str]) -> DataFrame:
+    """``points`` (with lat, lon) with the nearest of ``places``: its ``key`` and ``others``, and distance_km.
+
+    The search is exact and the same for any number of places. Space is cut into cells within
+    cells. From the largest cells down, each point keeps those that may hold its nearest place:
+    those no farther away than a place already known. Only places in the smallest cells left are
+    measured. Ties go to the smaller key. Places without coordinates take no part; a point without
+    coordinates, or any point if there are no places, gets nulls.
     """
-    rad = 3.141592653589793 / 180.0
-    n_bands = int(180 / band_deg) + 1
-    band = F.floor((F.col("lat") + 90) / band_deg).cast("int")
-    locs = locations.select(band.alias("band"), F.col("location_id").alias("l_id"),
-                            F.col("code").alias("l_code"), F.col("lat").alias("l_lat"),
-                            F.col("lon").alias("l_lon"))
-    pending = points.select("report_id", "lat", "lon", band.alias("p_band"))
-    done = None
-    k = 1
-    while True:
-        final = k >= n_bands
-        reach = F.sequence(F.col("p_band") - k, F.col("p_band") + k)
-        cand = pending.select("*", F.explode(reach).alias("band")).join(locs, "band")
-        best = cand.groupBy("report_id", "lat", "lon").agg(F.min(F.struct(
-            haversine_km(F.col("lat"), F.col("lon"), F.col("l_lat"), F.col("l_lon")).alias("d"),
-            F.col("l_id").alias("location_id"), F.col("l_code").alias("code"))).alias("b"))
-        bound = F.lit(EARTH_RADIUS_KM * k * band_deg * rad)
-        ok = best.where(F.lit(final) | (F.col("b.d") < bound)).select(
-            "report_id", "lat", "lon", F.col("b.location_id").alias("location_id"),
-            F.col("b.code").alias("code"), F.col("b.d").alias("distance_km")).checkpoint(eager=True)
-        done = ok if done is None else done.unionByName(ok)
-        if final:
-            return done
-        pending = pending.join(ok.select("report_id", "lat", "lon"), ["report_id", "lat", "lon"],
-                               "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            return done
-        k *= 2
+    checkpoint_root(points.sparkSession)
+    known = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    spots = (places.where(known).groupBy("lat", "lon").agg(F.min(F.struct(key, *others)).alias("place"))
+             .withColumns(_on_sphere(F.col("lat"), F.col("lon"))).checkpoint())
+    search = (points.where(known).select("lat", "lon").distinct().withColumns(_on_sphere(F.col("lat"), F.col("lon")))
+              .withColumns({"cell": F.lit(0).cast("long"), "bound": F.lit(3.0)}))
+    for level in range(0, HALVINGS, _STEP):
+        below = level + _STEP
+        inside = spots.groupBy(_cell(level).alias("cell"), _cell(below).alias("inner")).agg(F.min(F.struct("x", "y", "z")).alias("at"))
+        inside = inside.groupBy("cell").agg(F.collect_list(F.struct("inner", "at")).alias("inside"))
+        if not level:  # one row, as all of space is one cell
+            inside = F.broadcast(inside)
+        met = search.join(inside, "cell").withColumn(
+            "bound", F.least("bound", F.array_min(F.transform("inside", lambda c: _apart(c["at"])))))
+        if level:
+            met = met.withColumn("bound", F.min("bound").over(Window.partitionBy("lat", "lon")))
+        near = F.filter("inside", lambda c: _gap(c["inner"], below) <= F.col("bound") + _SLACK)
+        search = met.select("lat", "lon", "x", "y", "z", "bound", F.explode(F.transform(near, lambda c: c["inner"])).alias("cell"))
+    last = spots.select(_cell(HALVINGS).alias("cell"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "place")
+    found = search.join(last, "cell").groupBy("lat", "lon").agg(F.min(F.struct(
+        haversine_km(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon")).alias("distance_km"), "place")).alias("best"))
+    return points.join(found, ["lat", "lon"], "left").select(
+        *points.columns, *[F.col(f"best.place.{c}").alias(c) for c in (key, *others)], "best.distance_km")

@@ -25,6 +25,11 @@ def airport_quarter_delays(spark: SparkSession, root: str) -> DataFrame:
     return fl.airport_quarter_delays(src.flights(spark, root), src.locations(spark, root))
 
 
+def airport_turn_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delay that aircraft pass on to their next departure, and that the stop absorbs, per airport."""
+    return fl.turn_delays(src.flights(spark, root), src.locations(spark, root))
+
+
 def carrier_ontime_rate(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled, cancelled, diverted and arrived flights and the on-time share per carrier and quarter of flight date."""
     return fl.carrier_ontime_rate(src.flights(spark, root))

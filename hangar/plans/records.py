@@ -214,13 +214,24 @@ def txn_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("items"), F.sum("amount").alias("total_amount"))
 
 
+def _report_points(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct places (report_id, lat, lon) that reports name."""
+    return cur.geo_points(master_records(spark, root)).where(F.col("has_point")).select("report_id", "lat", "lon").distinct()
+
+
 def report_nearest_airport(spark: SparkSession, root: str) -> DataFrame:
     """Nearest airport and great-circle distance for every report point."""
-    pts = cur.geo_points(master_records(spark, root)).where(F.col("has_point")) \
-        .select("report_id", "lat", "lon").distinct()
-    airports = src.locations(spark, root).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
-        .select("location_id", "code", "lat", "lon")
-    return geo.nearest(pts, airports)
+    return geo.nearest(_report_points(spark, root), src.locations(spark, root), "location_id", ["code"])
+
+
+def nearest_airport_large(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest landing place of the worldwide register, of any kind, for every report point."""
+    return geo.nearest(_report_points(spark, root), src.read_table(spark, root, "airfields"), "airfield_id", ["name", "kind"])
+
+
+def damage_delay_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How each damaged aircraft flew in the 30 days before and after its report, and how long it stood idle."""
+    return fl.around_reports(latest_reports(spark, root), src.flights(spark, root))
 
 
 def report_flight_match(spark: SparkSession, root: str) -> DataFrame:

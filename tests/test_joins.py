@@ -1,7 +1,6 @@
 import datetime as dt
 import math
-
-import pandas as pd
+import random
 
 from hangar.operators import asof, geo
 
@@ -38,19 +37,31 @@ def test_last_flight_before_matches_brute_force(spark):
     assert got == {rid: brute(rid, tail, ts) for rid, tail, ts in reports}
 
 
-def test_nearest_matches_brute_force(spark, data_dir):
-    loc = pd.read_parquet(f"{data_dir}/sf0.001/locations.parquet").dropna(subset=["lat", "lon"])
-    pts = [("P1", 10.0, 20.0), ("P2", -45.5, 170.2), ("P3", 89.9, -179.9), ("P4", 0.0, 0.0)]
-    pdf = spark.createDataFrame(pts, "report_id string, lat double, lon double")
-    ldf = spark.createDataFrame(loc[["location_id", "code", "lat", "lon"]])
-    got = {r.report_id: (r.location_id, r.distance_km) for r in geo.nearest(pdf, ldf).collect()}
-    banded = {r.report_id: (r.location_id, r.distance_km) for r in geo.nearest(pdf, ldf, max_locations=0).collect()}
-
-    def hav(a, b, c, d):
-        p = math.pi / 180
-        x = math.sin((c - a) * p / 2) ** 2 + math.cos(a * p) * math.cos(c * p) * math.sin((d - b) * p / 2) ** 2
-        return 2 * geo.EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(x)))
-    for rid, la, lo in pts:
-        best = min(((hav(la, lo, r.lat, r.lon), r.location_id) for r in loc.itertuples()))
-        assert got[rid][0] == best[1] and abs(got[rid][1] - best[0]) < 1e-6
-        assert banded[rid][0] == best[1] and abs(banded[rid][1] - best[0]) < 1e-6
+def _distance(a, b, c, d):
+    p = math.pi / 180
+    x = math.sin((c - a) * p / 2) ** 2 + math.cos(a * p) * math.cos(c * p) * math.sin((d - b) * p / 2) ** 2
+    return 2 * geo.EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(x)))
+
+
+def test_nearest_matches_brute_force(spark):
+    # Made-up places: a dense cluster, two at one spot, some beside the date line and a pole, one without coordinates.
+    draw = random.Random(5)
+    places = [(i, 40 + draw.gauss(0, 0.2), 9 + draw.gauss(0, 0.2)) for i in range(10, 400)]
+    places += [(i, draw.uniform(-90, 90), draw.uniform(-180, 180)) for i in range(400, 460)]
+    places += [(3, 12.0, 179.9), (2, 12.0, 179.9), (4, 89.9, 10.0), (5, None, None)]
+    points = [("date line", 12.0, -179.9), ("pole", 89.8, -170.0), ("pole itself", -90.0, 0.0), ("origin", 0.0, 0.0)]
+    points += [(f"near {i}", 40 + draw.gauss(0, 0.3), 9 + draw.gauss(0, 0.3)) for i in range(40)]
+    points += [(f"any {i}", draw.uniform(-90, 90), draw.uniform(-180, 180)) for i in range(40)]
+    found = geo.nearest(spark.createDataFrame([*points, ("unknown", None, None)], "report_id string, lat double, lon double"),
+                        spark.createDataFrame(places, "id long, lat double, lon double"), "id", [])
+    got = {r.report_id: (r.id, r.distance_km) for r in found.collect()}
+    assert got.pop("unknown") == (None, None) and len(got) == len(points)
+    for name, lat, lon in points:
+        distance, place = min((_distance(lat, lon, b, c), a) for a, b, c in places if b is not None)
+        assert got[name][0] == place and abs(got[name][1] - distance) < 1e-6
+
+
+def test_nearest_without_places(spark):
+    points = spark.createDataFrame([("R1", 1.0, 2.0)], "report_id string, lat double, lon double")
+    places = spark.createDataFrame([], "id long, lat double, lon double")
+    assert [tuple(r) for r in geo.nearest(points, places, "id", []).collect()] == [("R1", 1.0, 2.0, None, None)]
