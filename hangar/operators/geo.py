@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangar.session import checkpoint_root
@@ -10,8 +10,8 @@ from hangar.session import checkpoint_root
 EARTH_RADIUS_KM = 6371.0088
 #: How often each axis is halved down to the smallest cells, which are about 3 km wide.
 HALVINGS = 12
-#: Halvings from one level of cells to the next, so a cell has at most 64 cells inside.
-_STEP = 2
+#: Halvings from one level of cells to the next, so a cell has at most 4096 cells inside.
+_STEP = 4
 #: Slack when distances on the unit sphere are compared, far above rounding errors (6 mm).
 _SLACK = 1e-9
 
@@ -39,17 +39,26 @@ def _cell(level: int) -> Column:
     return (x * size + y) * size + z
 
 
+def _length(steps: list[Column]) -> Column:
+    return F.sqrt(sum((step * step for step in steps[1:]), steps[0] * steps[0]))
+
+
 def _apart(other: Column) -> Column:
     """Straight distance between (x, y, z) and the same fields of ``other``."""
-    return F.sqrt(sum(F.pow(F.col(axis) - other[axis], 2) for axis in "xyz"))
+    return _length([F.col(axis) - other[axis] for axis in "xyz"])
 
 
-def _gap(cell: Column, level: int) -> Column:
-    """Straight distance between (x, y, z) and the nearest corner, edge or side of a cell."""
+def _corner(cell: Column, level: int) -> Column:
+    """The smallest x, y and z of a cell."""
     size = 1 << level
     place = {"x": F.floor(cell / (size * size)), "y": F.floor(cell / size) % size, "z": cell % size}
-    low = {axis: at * (2 / size) - 1 for axis, at in place.items()}
-    return F.sqrt(sum(F.pow(F.greatest(low[a] - F.col(a), F.col(a) - low[a] - 2 / size, F.lit(0.0)), 2) for a in "xyz"))
+    return F.struct(*[(at * (2 / size) - 1).alias(axis) for axis, at in place.items()])
+
+
+def _gap(corner: Column, level: int) -> Column:
+    """Straight distance between (x, y, z) and the nearest part of a cell."""
+    width = 2 / (1 << level)
+    return _length([F.greatest(corner[a] - F.col(a), F.col(a) - corner[a] - width, F.lit(0.0)) for a in "xyz"])
 
 
 def nearest(points: DataFrame, places: DataFrame, key: str, others: list[str]) -> DataFrame:
@@ -70,14 +79,13 @@ def nearest(points: DataFrame, places: DataFrame, key: str, others: list[str]) -
     for level in range(0, HALVINGS, _STEP):
         below = level + _STEP
         inside = spots.groupBy(_cell(level).alias("cell"), _cell(below).alias("inner")).agg(F.min(F.struct("x", "y", "z")).alias("at"))
-        inside = inside.groupBy("cell").agg(F.collect_list(F.struct("inner", "at")).alias("inside"))
+        inside = inside.groupBy("cell").agg(F.collect_list(
+            F.struct("inner", "at", _corner(F.col("inner"), below).alias("corner"))).alias("inside"))
         if not level:  # one row, as all of space is one cell
             inside = F.broadcast(inside)
         met = search.join(inside, "cell").withColumn(
             "bound", F.least("bound", F.array_min(F.transform("inside", lambda c: _apart(c["at"])))))
-        if level:
-            met = met.withColumn("bound", F.min("bound").over(Window.partitionBy("lat", "lon")))
-        near = F.filter("inside", lambda c: _gap(c["inner"], below) <= F.col("bound") + _SLACK)
+        near = F.filter("inside", lambda c: _gap(c["corner"], below) <= F.col("bound") + _SLACK)
         search = met.select("lat", "lon", "x", "y", "z", "bound", F.explode(F.transform(near, lambda c: c["inner"])).alias("cell"))
     last = spots.select(_cell(HALVINGS).alias("cell"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "place")
     found = search.join(last, "cell").groupBy("lat", "lon").agg(F.min(F.struct(
