@@ -9,6 +9,11 @@ length of the prefix shared with the string before, and the rest), exchanged by
 a loser tree that compares two strings only beyond the prefix they are known to share. A stretch
 takes over the windows in the prefix it shares with the one before it; only those beyond are new and
 looked up among the stretches that are aligned otherwise.
+
+A passage that very many documents share does not fill one task. Pieces that many documents hold are
+anchors only of windows without a rarer piece. Such windows lie inside the passage, so their stretches
+are equal in all documents, and of equal stretches in a run only the earliest is exchanged: the others
+are known to repeat it.
 """
 
 from __future__ import annotations
@@ -23,20 +28,16 @@ from pyspark.sql import functions as F
 
 PIECE = 24
 _BLOCK_BYTES = 2_000_000
+#: Documents looked at for each bucket to find common pieces: one in as many documents as there are buckets.
+_SAMPLED = 8
 _LAST = 2 ** 63 - 1
 _TABLE = np.random.default_rng(11).integers(0, 2 ** 64, 256, np.uint64)
 _STEP = 0x9E3779B97F4A7C15
 _UNSTEP = pow(_STEP, -1, 2 ** 64)
 
 
-def anchored_stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(code of the anchor, first window, last window) of every stretch of a text's bytes.
-
-    Every window of ``length`` bytes is in one stretch, and what its anchor is depends on its bytes only.
-    """
-    n = len(data) - length + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+def piece_codes(data: np.ndarray) -> np.ndarray:
+    """63-bit hashes of all pieces of a text of at least ``PIECE`` bytes."""
     codes = _TABLE[data]  # of single bytes, then of 2, 4 and 8, and of three times 8
     for width in (1, 2, 4):
         codes = codes[:-width] * np.uint64(_STEP ** width % 2 ** 64) + codes[width:]
@@ -45,6 +46,21 @@ def anchored_stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     codes ^= codes >> np.uint64(31)
     codes *= np.uint64(0xBF58476D1CE4E5B9)
     codes ^= codes >> np.uint64(29)
+    return codes >> np.uint64(1)
+
+
+def anchored_stretches(data: np.ndarray, length: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(code of the anchor, first window, last window) of every stretch of a text's bytes.
+
+    Every window of ``length`` bytes is in one stretch, and what its anchor is depends on its bytes only.
+    ``common`` tells for the first 22 bits of a piece's code whether it comes after all others.
+    """
+    n = len(data) - length + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    codes = piece_codes(data)
+    if common is not None:
+        codes |= common[codes >> np.uint64(41)].astype(np.uint64) << np.uint64(63)
     low = np.uint64(2 ** 24 - 1)
     least = codes & ~low | np.arange(len(codes), dtype=np.uint64)  # ties go to the first place
     span, width = length - PIECE + 1, 1
@@ -179,14 +195,45 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(found)[:n] if n else found[:0]
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> DataFrame:
-    """(document, spans) for rows with document, order and a text: arrays of first and last repeated windows.
+def common_pieces(docs: DataFrame, buckets: int, text: str = "text") -> np.ndarray | None:
+    """Which pieces about one in ``buckets`` documents or more hold, judged by a sample; none: null.
 
-    All columns of ``docs`` go along when texts are moved, so that a caller who joins the same rows
-    with the result moves them only once.
+    This only decides how evenly work is dealt: the repeats found are the same for any answer.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [], 0
+            for i, data in enumerate(batch.column(0)):
+                for _, part in _parts(np.frombuffer(_bytes(data), np.uint8), PIECE):
+                    if len(part) >= PIECE:
+                        found.append(np.unique(piece_codes(part) >> np.uint64(32)))
+                        size += len(part)
+                if found and (size > _BLOCK_BYTES or i + 1 == len(batch)):
+                    pieces, n = np.unique(np.concatenate(found), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(pieces.astype(np.int32)), pa.array(n.astype(np.int32))], ["piece", "n"])
+                    found, size = [], 0
+
+    share = min(1.0, _SAMPLED * buckets / max(docs.count(), 1))
+    pieces = docs.select(text).sample(share, 7).mapInArrow(count, "piece int, n int")
+    often = pieces.groupBy("piece").agg(F.sum("n").alias("n")).where(F.col("n") >= _SAMPLED)
+    slots = often.select(F.shiftright("piece", 9).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    if not len(slots):
+        return None
+    common = np.zeros(2 ** 22, bool)
+    common[slots] = True
+    return common
+
+
+def sorted_runs(docs: DataFrame, length: int, text: str = "text") -> DataFrame:
+    """Front-coded runs of the stretches that may repeat, a row for each run and bucket.
+
+    Rows with a bucket below zero hold stretches that are known to repeat an earlier one of their run:
+    their documents, first windows and, as sizes, the number of windows that follow the first.
     """
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    common = spark.sparkContext.broadcast(common_pieces(docs, buckets, text))
 
     names, kinds = ["deal", "document", "again", "bucket", "first", "more"], [np.int64, np.int64, bool, np.int32, np.int32, np.int32]
 
@@ -197,7 +244,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> Da
             found = []
             for document, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for start, part in _parts(np.frombuffer(_bytes(data), np.uint8), length):
-                    codes, first, last = anchored_stretches(part, length)
+                    codes, first, last = anchored_stretches(part, length, common.value)
                     found.append((codes, np.full(len(codes), document), first + start, last - first))
             if found:
                 codes, document, first, more = map(np.concatenate, zip(*found))
@@ -216,15 +263,33 @@ def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> Da
                 data = _bytes(batch[text][row])
                 stretches = batch["stretches"][row].values.flatten()
                 for bucket, first, more in zip(*(c.to_pylist() for c in stretches)):
-                    runs.setdefault(bucket, []).append((data[first:first + more + length], order, document, first))
+                    runs.setdefault(bucket, []).append((data[first:first + more + length], order, first, document))
                     size += more + length + 100
                 if size > 16 * _BLOCK_BYTES:
-                    yield _run_batch(runs)
+                    yield _run_batch(runs, length, buckets)
                     runs, size = {}, 0
         if runs:
-            yield _run_batch(runs)
+            yield _run_batch(runs, length, buckets)
+
+    found = docs.select("document", text).mapInArrow(
+        anchor, "deal long, document long, again boolean, bucket int, first int, more int")
+    often = found.withColumn("n", F.count("*").over(Window.partitionBy("deal"))).where("again OR n > 1")
+    stretches = often.groupBy("document").agg(F.collect_list(F.struct("bucket", "first", "more")).alias("stretches"))
+    return docs.join(stretches, "document").mapInArrow(
+        sort, "bucket int, shared array<int>, sizes array<int>, rest binary, orders array<long>, documents array<long>, firsts array<int>")
+
+
+def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> DataFrame:
+    """(document, spans) for rows with document, order and a text: arrays of first and last repeated windows.
+
+    All columns of ``docs`` go along when texts are moved, so that a caller who joins the same rows
+    with the result moves them only once.
+    """
 
     def merge(rows: pa.Table) -> pa.Table:
+        if rows["bucket"][0].as_py() < 0:
+            document, first, more = (rows[c].combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("documents", "firsts", "sizes"))
+            return pa.Table.from_arrays([pa.array(c) for c in (document, first, first + more)], ["document", "first", "last"])
         runs = []
         for row in rows.to_pylist():
             joined, ends = zstandard.decompress(row["rest"]), np.cumsum(row["sizes"]).tolist()
@@ -232,23 +297,29 @@ def repeated_spans(docs: DataFrame, length: int = 100, text: str = "text") -> Da
             runs.append((row["shared"], rest, row["orders"], row["documents"], row["firsts"]))
         return pa.Table.from_arrays([pa.array(c) for c in repeated_windows(runs, length)], ["document", "first", "last"])
 
-    found = docs.select("document", text).mapInArrow(
-        anchor, "deal long, document long, again boolean, bucket int, first int, more int")
-    often = found.withColumn("n", F.count("*").over(Window.partitionBy("deal"))).where("again OR n > 1")
-    stretches = often.groupBy("document").agg(F.collect_list(F.struct("bucket", "first", "more")).alias("stretches"))
-    runs = docs.join(stretches, "document").mapInArrow(
-        sort, "bucket int, shared array<int>, sizes array<int>, rest binary, orders array<long>, documents array<long>, firsts array<int>")
-    spans = runs.groupBy("bucket").applyInArrow(merge, "document long, first long, last long")
+    spans = sorted_runs(docs, length, text).groupBy("bucket").applyInArrow(merge, "document long, first long, last long")
     return spans.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
-def _run_batch(runs: dict[int, list]) -> pa.RecordBatch:
-    rows = []
+def _run_batch(runs: dict[int, list], length: int, buckets: int) -> pa.RecordBatch:
+    rows, again = [], []
     for bucket, stretches in runs.items():
         stretches.sort()
-        strings, orders, documents, firsts = map(list, zip(*stretches))
+        lead, kept = stretches[0], stretches[:1]
+        for s in stretches:
+            if s[0] != lead[0]:
+                lead = s
+                kept.append(s)
+            elif s[1:3] > lead[1:3]:
+                again.append((s[3], s[2], len(s[0]) - length))
+            elif s != kept[-1]:  # another document with the same key and place
+                kept.append(s)
+        strings, orders, firsts, documents = map(list, zip(*kept))
         shared, rest = front_code(strings)
         rows.append((bucket, shared, list(map(len, rest)), zstandard.compress(b"".join(rest)), orders, documents, firsts))
+    if again:
+        documents, firsts, more = map(list, zip(*again))
+        rows.append((-1 - documents[0] % buckets, [], more, b"", [], documents, firsts))
     kinds = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())]
     names = ["bucket", "shared", "sizes", "rest", "orders", "documents", "firsts"]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)

@@ -68,3 +68,19 @@ def test_real_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     check(spark, [(r.doc_id, r.text) for r in docs.collect()], 100)
     assert suffixes.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_passage_of_many_documents_does_not_fill_one_bucket(spark):
+    rnd = random.Random(3)
+
+    def text(n):
+        return "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+
+    shared = text(400)
+    rows = [(i, text(rnd.randrange(150, 250)) + (shared if i % 3 == 0 else "") + text(200)) for i in range(900)]
+    check(spark, rows, 100)
+    docs = spark.createDataFrame(rows, "document long, text string").selectExpr("*", "document AS order").coalesce(2)
+    load = {}
+    for r in suffixes.sorted_runs(docs, 100).where("bucket >= 0").collect():
+        load[r.bucket] = load.get(r.bucket, 0) + len(r.documents)
+    assert 0 < max(load.values()) < 60  # 300 documents hold the passage
