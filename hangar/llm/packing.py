@@ -33,7 +33,8 @@ _ALONE = 1024
 class WordTokenizer:
     """A lower-casing BPE tokenizer with word ends, for text that is cut at blanks and new lines.
 
-    White space is never part of its tokens, so every distinct word is encoded once.
+    White space is never part of its tokens, so every distinct word is encoded once. Texts are first cut
+    at the vocabulary's added tokens, which have ids of their own.
     """
 
     def __init__(self, content: str):
@@ -48,6 +49,10 @@ class WordTokenizer:
         letters = self._byte_letters()
         self.inner = np.array([vocabulary[c] for c in letters], np.int64)
         self.last = np.array([vocabulary[c + suffix] for c in letters], np.int64)
+        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        if any(t[k] for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip", "normalized")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.units = UnitEncoder(self._encode_words)
 
     @staticmethod
@@ -67,7 +72,22 @@ class WordTokenizer:
         except UnicodeEncodeError:
             return self.normalizer.normalize_str(word).replace(" ", "\t")
 
+    def _words(self, text: str) -> list[str]:
+        """The words of a text; an added token is one."""
+        if not any(token in text for token in self.added):
+            return text.replace("\n", " ").split(" ")
+        parts = self.cuts.split(text)  # every second one is an added token
+        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else part.replace("\n", " ").split(" "))]
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        added = [i for i, word in enumerate(words) if word in self.added]
+        values, counts = self._encode_ordinary(["" if word in self.added else word for word in words] if added else words)
+        if added:
+            values = np.insert(values, np.cumsum(counts)[added], [self.added[words[i]] for i in added])
+            counts[added] = 1
+        return values, counts
+
+    def _encode_ordinary(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # One text of all words: a blank, which no token holds, comes after each of them.
         found = self.split.findall(" ".join([*map(self._normalized, words), ""]))
         pieces = {" ": 0}
@@ -86,8 +106,8 @@ class WordTokenizer:
         return take_runs(values, (np.cumsum(counts) - counts)[at], counts[at]), np.diff(total[edges])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in order, without special tokens, and how many each text has."""
-        return self.units.encode([t.replace("\n", " ").split(" ") for t in texts])
+        """Ids of all texts in order, with no tokens put around them, and how many each text has."""
+        return self.units.encode([self._words(t) for t in texts])
 
 
 @lru_cache(maxsize=2)

@@ -15,9 +15,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 @pytest.fixture(scope="module")
 def library():
-    found = Tokenizer.from_file(FILE)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(FILE)
 
 
 def ids_of(texts):
@@ -27,6 +25,7 @@ def ids_of(texts):
 
 
 ODD = ["", " ", "Hello, WORLD's  they'LL\t12 345", "ΑΣ ΣΑΣ. İstanbul ß", "é é ́x", "日本   語", "<|endoftext|>",
+       "It<|endoftext|>'s <|startoftext|><|endoftext|>\n<|EndOfText|> e<|endoftext|>\u0301 <|endoftext",
        "a b\u0085c", "x" * 3000, "!!!??? ...", "\n\n"]
 
 
