@@ -91,10 +91,16 @@ def _leaf_edges(nodes: DataFrame, count: int) -> DataFrame:
             for one in codes.T:
                 yield pa.RecordBatch.from_arrays([pa.array(one.astype(np.int64)), *batch.columns], ["code", "node", "packed"])
 
+    def starts_of(codes: np.ndarray) -> list[int]:
+        """Where leaves start: each has vectors of one partitioning only, so none twice."""
+        edges = [*np.flatnonzero(np.diff(codes >> _SIGNS, prepend=-1)).tolist(), len(codes)]
+        return [start for a, b in zip(edges, edges[1:]) for start in range(a, b, LEAF)]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for leaf in _cut(batches, lambda ids: len(ids) // LEAF * LEAF):
-            for start in range(0, len(leaf), LEAF):
-                part = leaf.slice(start, LEAF)
+        for leaves in _cut(batches, lambda codes: starts_of(codes)[-1]):
+            starts = starts_of(leaves.column(0).to_numpy())
+            for start, end in zip(starts, [*starts[1:], len(leaves)]):
+                part = leaves.slice(start, end - start)
                 ids, rows = part.column(1).to_numpy(), _packed(part.column(2))
                 for first in range(0, len(ids), _BLOCK):
                     own = ids[first:first + _BLOCK]

@@ -44,3 +44,12 @@ def test_copies_ties_and_unusable_vectors(spark):
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
     two = vectors.where("vec_id IN (1, 50)")
     assert [(r.query_id, r.id) for r in neighbours.nearest(two, two).orderBy("query_id").collect()] == [(1, 50), (50, 1)]
+
+
+def test_small_distant_groups_are_connected(spark):
+    rows = [(i, [1.0, 0.01 * i, 0.0]) for i in range(3)] + [(i, [-1.0, 0.0, 0.01 * i]) for i in range(3, 6)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {}
+    for r in neighbours.nearest(vectors, vectors).collect():
+        got.setdefault(r.query_id, set()).add(r.id)
+    assert got == {i: {*range(6)} - {i} for i in range(6)}
