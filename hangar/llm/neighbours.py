@@ -21,8 +21,10 @@ from hangar.session import checkpoint_root
 
 #: Neighbours of a vector in the graph, and how many that point to it join its neighbourhood.
 DEGREE, BACKWARD = 24, 8
-#: Vectors in a leaf of a random partitioning, number of partitionings and of rounds of refinement.
-LEAF, PARTITIONINGS, DESCENTS = 4096, 12, 2
+#: Vectors in a leaf of a random partitioning, and number of partitionings.
+LEAF, PARTITIONINGS = 4096, 12
+#: The graph is refined until a round changes no more than this share of its edges.
+SETTLED = 0.001
 #: Vectors that a search keeps in view, and how often it looks at the neighbours of new ones.
 BEAM, STEPS = 48, 3
 #: Best new neighbours that one common neighbour may propose to a vector in a round.
@@ -130,7 +132,10 @@ def _cut(batches: Iterator[pa.RecordBatch], end_of: Callable[[np.ndarray], int])
 
 
 def _descend(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Better edges, found by comparing the members of every neighbourhood with each other."""
+    """Better edges, found by comparing the members of every neighbourhood with each other.
+
+    The column fresh tells which of them are not in ``edges``.
+    """
     worst = edges.groupBy("node").agg(
         F.when(F.count("*") < DEGREE, F.lit(-2.0)).otherwise(F.min("score")).cast("float").alias("worst"))
     members = edges.select("node", "other").unionAll(_backward(edges, BACKWARD).select("node", "other")).unionAll(
@@ -157,15 +162,18 @@ def _descend(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             yield _edges(*(np.concatenate(f) for f in zip(*found)))
 
     better = rows.repartition("centre").sortWithinPartitions("centre", "node").mapInArrow(compare, _EDGE)
-    return _best(_merged(edges.unionAll(better)), DEGREE)
+    both = edges.withColumn("fresh", F.lit(False)).unionAll(better.withColumn("fresh", F.lit(True)))
+    return _best(both.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")), DEGREE)
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
     """(node, other, score): up to ``DEGREE`` near neighbours of each of ``nodes`` (node, packed)."""
     edges = _best(_merged(_leaf_edges(nodes, nodes.count())), DEGREE).checkpoint()
-    for _ in range(DESCENTS):
-        edges = _descend(edges, nodes).checkpoint()
-    return edges
+    while True:
+        refined = _descend(edges, nodes).checkpoint()
+        edges = refined.drop("fresh")
+        if refined.where("fresh").count() <= SETTLED * refined.count():
+            return edges
 
 
 def _scored(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -53,3 +53,14 @@ def test_small_distant_groups_are_connected(spark):
     for r in neighbours.nearest(vectors, vectors).collect():
         got.setdefault(r.query_id, set()).add(r.id)
     assert got == {i: {*range(6)} - {i} for i in range(6)}
+
+
+def test_recall_over_many_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 40)
+    rows = np.random.default_rng(2).standard_normal((4000, 24))
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 40 = 0")).collect()
+    ids = [*range(len(rows))]
+    want = {(q, i) for q in range(0, len(rows), 40) for _, i in exact(ids, rows, q)}
+    recall = len(want & {(r.query_id, r.id) for r in found}) / len(want)
+    assert recall > 0.95, recall
