@@ -21,30 +21,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangar.llm.merges import PairMerges
-from hangar.llm.units import UnitEncoder, take_runs, text_blocks
+from hangar.llm.units import SMALL_BLOCK, SMALL_MEMORY, UnitEncoder, take_runs, text_blocks
 
 #: Split pattern that belongs to the published rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _SPACE_PAIR = regex.compile(r"\s ")
+#: Documents whose decoded bytes are handed on together.
+_DECODED = 1000
+
+
+def token_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file with their ranks, which are their ids."""
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
 
 
 class MergeTable:
     """The tokens of a rank file: two tokens merge if what they spell is a token, by its rank."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
-        self.ranks = ranks
+        ranks = self.ranks = token_ranks(rank_file)
         self.merges = PairMerges({(ranks[t[:i]], ranks[t[i:]]): (rank, rank) for t, rank in ranks.items()
                                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks})
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.starts = np.cumsum(self.counts) - self.counts
-        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
-        self.units = UnitEncoder(self.encode_units)
+        self.units = UnitEncoder(self.encode_units, SMALL_MEMORY)
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in order and the number of ids of each piece."""
@@ -80,6 +80,19 @@ class MergeTable:
         edges = np.append(0, np.cumsum(sizes))
         return take_runs(values, starts[at], counts[at]), np.diff(ends[edges])
 
+
+class TokenBytes:
+    """What each id of a rank file stands for: all that decoding needs."""
+
+    def __init__(self, rank_file: bytes):
+        ranks = token_ranks(rank_file)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
         return take_runs(self.joined, self.starts[ids], self.counts[ids]).tobytes()
@@ -103,6 +116,12 @@ def merge_table(rank_file: bytes) -> MergeTable:
     return MergeTable(rank_file)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> TokenBytes:
+    """The token bytes of a rank file, made once in each Python process."""
+    return TokenBytes(rank_file)
+
+
 def read_ranks(path: str) -> bytes:
     """The content of a rank file (a line for each token: base64 of its bytes, then its rank)."""
     with open(path, "rb") as f:
@@ -119,7 +138,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", key: s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = merge_table(ranks.value)
-        for part, texts in text_blocks(batches, "text"):
+        for part, texts in text_blocks(batches, "text", SMALL_BLOCK):
             ids, counts = table.units.encode([text_units(t) for t in texts])
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -135,8 +154,8 @@ def decode_documents(encoded: DataFrame, rank_file: str, key: str = "doc_id") ->
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = merge_table(ranks.value)
-        for batch in batches:
+        table = token_bytes(ranks.value)
+        for batch in (b.slice(i, _DECODED) for b in batches for i in range(0, len(b), _DECODED)):
             ids = batch.column(1)
             decoded = [table.decode(i.values.to_numpy(zero_copy_only=False)) if i.is_valid else b"" for i in ids]
             yield pa.RecordBatch.from_arrays(

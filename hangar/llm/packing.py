@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from hangar.llm.merges import PairMerges
-from hangar.llm.units import UnitEncoder, take_runs, text_blocks
+from hangar.llm.units import BLOCK_CHARS, MEMORY_UNITS, UnitEncoder, take_runs, text_blocks
 
 #: Pieces in a group when each row also carries its token ids, and when rows are narrow.
 GROUP_WITH_IDS, GROUP_NARROW = 10_000, 100_000
@@ -37,7 +37,7 @@ class WordTokenizer:
     at the vocabulary's added tokens, which have ids of their own.
     """
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, memory: int = MEMORY_UNITS):
         spec = json.loads(content)
         model, vocabulary = spec["model"], spec["model"]["vocab"]
         suffix = model["end_of_word_suffix"]
@@ -53,7 +53,7 @@ class WordTokenizer:
         if any(t[k] for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("added tokens that depend on the text around them are not supported")
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
-        self.units = UnitEncoder(self._encode_words)
+        self.units = UnitEncoder(self._encode_words, memory)
 
     @staticmethod
     def _byte_letters() -> list[str]:
@@ -111,26 +111,27 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(content: str) -> WordTokenizer:
+def word_tokenizer(content: str, memory: int = MEMORY_UNITS) -> WordTokenizer:
     """The tokenizer of a file's content, made once in each Python process."""
-    return WordTokenizer(content)
+    return WordTokenizer(content, memory)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
-                 text: str = "text", key: str = "doc_id") -> DataFrame:
+                 text: str = "text", key: str = "doc_id", block: int = BLOCK_CHARS, memory: int = MEMORY_UNITS) -> DataFrame:
     """Tokenize whole documents, end each with ``end_id`` and cut them into pieces.
 
     Returns (key, piece from 0, start in the document's ids, length, ids as little-endian unsigned
     32-bit numbers, slot), a row for each piece. Only documents longer than ``capacity`` have more
     than one. A null text is empty and has the end id only; repeated rows are documents of their
-    own. ``slot`` numbers the rows of a task.
+    own. ``slot`` numbers the rows of a task. ``block`` (characters handled at a time) and ``memory``
+    (words remembered) trade memory for speed.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, slot = word_tokenizer(content.value), TaskContext.get().partitionId() * 7919
-        for part, texts in text_blocks(batches, "text"):
+        tokenizer, slot = word_tokenizer(content.value, memory), TaskContext.get().partitionId() * 7919
+        for part, texts in text_blocks(batches, "text", block):
             ids, counts = tokenizer.encode(texts)
             edges = np.cumsum(counts)
             data = np.insert(ids, edges, end_id).astype("<u4")

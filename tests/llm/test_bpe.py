@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hangar.llm import bpe
+from hangar.llm.units import UnitEncoder
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -41,6 +42,13 @@ def test_any_texts_match_the_tokenizer_library(table, reference, texts):
     assert encode(table, texts) == [reference.encode_ordinary(t) for t in texts]
 
 
+def test_a_small_memory_changes_no_ids(table, reference):
+    small = UnitEncoder(table.encode_units, memory=6)
+    for texts in (ODD, ["one two three", "two three four"], ["two", "five six seven eight nine ten", "three"], ODD):
+        ids, counts = small.encode([bpe.text_units(t) for t in texts])
+        assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == [reference.encode_ordinary(t) for t in texts]
+
+
 def test_corpus_round_trip(spark, data_dir, reference):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     texts = {r.doc_id: r.text for r in docs.collect()}
