@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangar.llm import bpe, chat, neighbours, packing, personal, quality, simhash, sketch, suffixes, warc
+from hangar.llm import bpe, chat, lattice, neighbours, packing, personal, quality, repair, simhash, sketch, suffixes, trie, warc
 from hangar.session import new_workspace
 
 
@@ -121,3 +121,24 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
     found = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), count=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors that link at a cosine of 0.9 or more, and the one to keep of each group."""
+    found = lattice.linked_vectors(table(spark, root, "embeddings"), linked=0.9)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations (conv_id, turn, role, text) begin with in common, a row for each distinct beginning."""
+    nodes, ends = trie.prefix_trie(turns, conversations)
+    return nodes.join(trie.joined_digests(ends, "node", "conv_id"), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", trie.empty_digest()).alias("ends_sha256"))
+
+
+def structure_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of conversations (conv_id, turn, role, text), their cheapest repairs, and digests of the repaired turns."""
+    found = repair.repaired_conversations(turns, conversations)
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return found.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n").cast("binary"), 256)).drop("repaired")
