@@ -325,13 +325,15 @@ def _run_batch(runs: dict[int, list], length: int, buckets: int) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
-def without_repeats(docs: DataFrame, length: int = 100, text: str = "text", key: str = "doc_id") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 100, text: str = "text", key: str = "doc_id",
+                    whole_characters: bool = False) -> DataFrame:
     """Every row of ``docs`` with (kept_data, n_bytes, n_removed, n_spans): its text without repeats.
 
     Texts are UTF-8 bytes (null: none), and a string that reaches over two documents never matches.
     Earlier means a smaller key, or the same key and an earlier start; null keys come last. Strings
     are judged on the input. Rows that repeat a key and its text are judged alike, so none of them
-    removes the other. ``kept_data`` may begin or end inside a character. Columns called as
+    removes the other. ``kept_data`` may begin or end inside a character, unless ``whole_characters`` drops
+    what a cut leaves of one. Columns called as
     these or as the working columns document, order, stretches and spans are left out; others stay.
     """
     added = {"kept_data", "n_bytes", "n_removed", "n_spans", "document", "order", "stretches", "spans"}
@@ -343,7 +345,7 @@ def without_repeats(docs: DataFrame, length: int = 100, text: str = "text", key:
         for batch in batches:
             results = []
             for data, spans in zip(batch[text], batch["spans"]):
-                results.append(_cut(_bytes(data), spans.as_py() or [], length))
+                results.append(_cut(_bytes(data), spans.as_py() or [], length, whole_characters))
             columns = [pa.array(c, k) for c, k in zip(zip(*results), [pa.binary(), pa.int64(), pa.int64(), pa.int64()])] \
                 if results else [pa.array([], k) for k in (pa.binary(), pa.int64(), pa.int64(), pa.int64())]
             yield pa.RecordBatch.from_arrays([*[batch.column(i + 1) for i in range(len(kept))], *columns],
@@ -358,7 +360,7 @@ def _bytes(text: pa.StringScalar) -> bytes:
     return text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
-def _cut(data: bytes, windows: list[dict], length: int) -> tuple[bytes, int, int, int]:
+def _cut(data: bytes, windows: list[dict], length: int, whole_characters: bool) -> tuple[bytes, int, int, int]:
     """The bytes outside all windows, with the number of bytes, of removed ones and of their runs."""
     kept, at, removed, spans = [], 0, 0, 0
     for first, end in sorted((w["first"], w["last"] + length) for w in windows):
@@ -369,5 +371,7 @@ def _cut(data: bytes, windows: list[dict], length: int) -> tuple[bytes, int, int
         removed += max(end - at, 0)
         at = max(at, end)
     kept.append(data[at:])
+    if whole_characters and spans:
+        kept = [part.decode(errors="ignore").encode() for part in kept]
     return b"".join(kept), len(data), removed, spans
 
