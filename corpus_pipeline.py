@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hangar.llm import packing, personal, quality, queries, simhash, suffixes
+from hangar.llm import packing, personal, quality, queries, simhash, suffixes, units
 from hangar.session import new_workspace
 
 KEEP_SCORE = 0.7
@@ -19,7 +19,8 @@ KEEP_SCORE = 0.7
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose quality score reaches ``KEEP_SCORE``."""
     model = queries.quality_model(docs, queries.table(spark, root, "labels"))
-    return quality.with_scores(docs, model, name="_quality").where(F.col("_quality") >= KEEP_SCORE).drop("_quality")
+    score = _unused(docs, "quality")
+    return quality.with_scores(docs, model, name=score).where(F.col(score) >= KEEP_SCORE).drop(score)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,9 +30,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
     """
     groups = simhash.near_duplicates(docs, words=3, max_distance=2)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    same_id = Window.partitionBy("doc_id").orderBy("_text")
-    kept = (docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-            .withColumn("_before", F.lag("_text").over(same_id)).where("_before IS NULL OR _before != _text"))
+    code, before = _unused(docs, "code"), _unused(docs, "before")
+    same_id = Window.partitionBy("doc_id").orderBy(code)
+    kept = (docs.join(first, "doc_id", "left_semi").withColumn(code, F.xxhash64("text"))
+            .withColumn(before, F.lag(code).over(same_id)).where(F.col(before).isNull() | (F.col(before) != F.col(code))))
     return kept.select(*docs.columns).unionAll(docs.where("doc_id IS NULL"))
 
 
@@ -40,23 +42,35 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
     Characters that a passage cuts in two go with it. A text that only repeats others becomes empty.
     """
-    found = suffixes.without_repeats(docs, 100)
-    left = F.replace(F.make_valid_utf8(F.col("kept_data").cast("string")), F.lit("�"), F.lit(""))
-    return _with_text(found, F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")), docs.columns)
+    renamed = {column: f"own_{column}" for column in docs.columns}  # so that none is called like an added one
+    found = suffixes.without_repeats(docs.withColumnsRenamed(renamed), 100, "own_text", "own_doc_id", whole_characters=True)
+    left = F.when(F.col("n_removed") > 0, F.col("kept_data").cast("string")).otherwise(F.col("own_text"))
+    kept = found.withColumn("own_text", left).select(*renamed.values()).withColumnsRenamed({new: old for old, new in renamed.items()})
+    return _with_text(kept, F.col("text"), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document with personal data replaced by its kind in brackets."""
-    found = personal.with_spans(docs, personal.fit(docs), name="_spans")
-    return _with_text(found, personal.redact(F.col("text"), F.col("_spans")), docs.columns)
+    spans = _unused(docs, "spans")
+    found = personal.with_spans(docs, personal.fit(docs), name=spans)
+    return _with_text(found, personal.redact(F.col("text"), F.col(spans)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The pieces of all documents with their token ids and their places in sequences of 4096 tokens."""
-    pieces = packing.token_pieces(docs, queries.tokenizer_file("word_bpe_49k.json"), capacity=4096)
+    pieces = packing.token_pieces(docs, queries.tokenizer_file("word_bpe_49k.json"), capacity=4096,
+                                  block=units.SMALL_BLOCK, memory=units.SMALL_MEMORY)
     return packing.pack(pieces, docs.count(), capacity=4096, group=packing.GROUP_WITH_IDS)
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
     changed = docs.withColumn("text", text)
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(*columns) if "n_chars" in columns else changed.select(*columns)
