@@ -2,9 +2,9 @@
 
 A sound conversation is an optional system turn and then user and assistant turns in alternation. For
 every length there is only one such order of roles, so a conversation is aligned to each length that can
-be reached, as two strings are aligned by edit distance. The cost of the best repair so far bounds how
-far an alignment may stray from the diagonal, and which lengths are tried at all. Among repairs of equal
-cost the audit that comes first in ASCII order counts.
+be reached, as two strings are aligned by edit distance. The cost of a repair found in one pass bounds how
+far an alignment may stray from the diagonal, and which lengths are tried at all. The edits of the cheapest
+ones are traced back, and the audit that comes first in ASCII order counts.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ COSTS = {"D": 2, "I": 5, "K": 0, "R": 1}
 #: Added for a truncated turn that is not deleted.
 TRUNCATED = 5
 _SPACE = " \t\n\v\f\r"
-_NEVER = 1 << 60
+_NEVER = 1 << 40
 _ROLES = {"u": "user", "a": "assistant"}
 RESULT = ("conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, "
           "repaired array<struct<role: string, text: string>>")
@@ -58,72 +59,74 @@ def _first_guess(initials: str, faults: str) -> int:
     return cost + {"": 0, "a": 0, "u": COSTS["I"], "s": COSTS["D"]}[last]
 
 
-def _align(initials: str, faults: str, target: str, bound: int) -> tuple[int, str] | None:
-    """The cheapest edits that give ``target``, if they cost no more than ``bound``."""
-    n, m = len(initials), len(target)
-    up, down = bound // COSTS["D"], bound // COSTS["I"]  # deletions and insertions that the bound has room for
-    lows = [max(0, i - up, m - (n - i) - down) for i in range(n + 1)]
-    highs = [min(m, i + down, m - (n - i) + up) for i in range(n + 1)]
-    if any(low > high for low, high in zip(lows, highs)):
-        return None
+class _Alignment:
+    """Costs of aligning the turns from each one on to the last turns of a sound conversation.
 
-    def turned(i: int, j: int) -> tuple[str, int]:
-        """The edit that makes turn i the target's turn j, and its cost."""
-        extra = _NEVER if faults[i] in "bd" else TRUNCATED * (faults[i] == "t")
-        if initials[i] == target[j]:
+    Sound conversations end alike, so one table serves all lengths. Row ``i`` holds the cost of turning all
+    turns from ``i`` on into the last ``lows[i]``, ``lows[i] + 1``, ... turns of one. Costs above ``bound`` are not
+    looked for, which keeps each row to a band around the number of turns that are left.
+    """
+
+    def __init__(self, initials: str, faults: str, bound: int):
+        self.initials, self.faults, n = initials, faults, len(initials)
+        up, down = bound // COSTS["D"], bound // COSTS["I"]  # deletions and insertions that the bound has room for
+        self.lows = [max(0, n - i - up) for i in range(n + 1)]
+        self.rest = [np.arange(down + 1) * COSTS["I"]]
+        for i in range(n - 1, -1, -1):
+            size = np.arange(self.lows[i], n - i + down + 1)
+            below = np.concatenate([[_NEVER], self.rest[-1], [_NEVER] * 2])
+            at = size - self.lows[i + 1] + 1
+            costs = np.where(size % 2, self.turned(i, "a")[1], self.turned(i, "u")[1])
+            best = np.minimum(below[at] + COSTS["D"], np.where(size > 0, below[at - 1] + costs, _NEVER))
+            inserted = size * COSTS["I"]
+            self.rest.append(np.minimum(np.minimum.accumulate(best - inserted) + inserted, _NEVER))
+        self.rest.reverse()
+
+    def turned(self, i: int, role: str) -> tuple[str, int]:
+        """The edit that leaves turn ``i`` with a role initial, and its cost."""
+        extra = _NEVER if self.faults[i] in "bd" else TRUNCATED * (self.faults[i] == "t")
+        if self.initials[i] == role:
             return "K", COSTS["K"] + extra
-        return "R", _NEVER if target[j] == "s" else COSTS["R"] + extra
-
-    def at(i: int, j: int) -> int:
-        return rest[i][j - lows[i]] if lows[i] <= j <= highs[i] else _NEVER
-
-    rest: list[list[int]] = [[]] * (n + 1)  # cost from turn i and target turn j on, within the band
-    for i in range(n, -1, -1):
-        row = rest[i] = [_NEVER] * (highs[i] - lows[i] + 1)
-        for j in range(highs[i], lows[i] - 1, -1):
-            best = 0 if i == n and j == m else _NEVER
-            if i < n:
-                best = min(best, COSTS["D"] + at(i + 1, j))
-                if j < m:
-                    best = min(best, turned(i, j)[1] + at(i + 1, j + 1))
-            if j < m and target[j] != "s":
-                best = min(best, COSTS["I"] + at(i, j + 1))
-            row[j - lows[i]] = best
-    cost = at(0, 0)
-    if cost > bound:
-        return None
-
-    audit, i, j = [], 0, 0
-    while i < n or j < m:
-        left = at(i, j)
-        if i < n and left == COSTS["D"] + at(i + 1, j):
-            edit = "D"
-        elif j < m and target[j] != "s" and left == COSTS["I"] + at(i, j + 1):
-            edit = "I"
-        else:
-            edit = turned(i, j)[0]
-        audit.append(edit)
-        i, j = i + (edit != "I"), j + (edit != "D")
-    return cost, "".join(audit)
+        return "R", _NEVER if role == "s" else COSTS["R"] + extra
+
+    def cost(self, i: int, size: int) -> int:
+        """What it costs to turn the turns from ``i`` on into the last ``size`` turns."""
+        at = size - self.lows[i]
+        return int(self.rest[i][at]) if 0 <= at < len(self.rest[i]) else _NEVER
+
+    def audit(self, i: int, size: int) -> str:
+        """The edits of that cost which come first in ASCII order."""
+        edits = []
+        while i < len(self.initials) or size:
+            left = self.cost(i, size)
+            if i < len(self.initials) and left == COSTS["D"] + self.cost(i + 1, size):
+                edit = "D"
+            elif size and left == COSTS["I"] + self.cost(i, size - 1):
+                edit = "I"
+            else:
+                edit = self.turned(i, "ua"[size % 2])[0]
+            edits.append(edit)
+            i, size = i + (edit != "I"), size - (edit != "D")
+        return "".join(edits)
 
 
 @lru_cache(maxsize=100_000)
 def cheapest_edits(initials: str, faults: str) -> tuple[int, str]:
     """(cost, audit) for the role initials and fault letters of a conversation's turns.
 
-    Blank and duplicate turns are always deleted. Work and memory grow with the turns times the band
-    that the cost leaves, for every length tried.
+    Blank and duplicate turns are always deleted. Time and memory grow with the turns times the cost.
     """
     n = len(initials)
-    best = (min(COSTS["D"] * n, _first_guess(initials, faults)), "~")  # any real audit comes before this one
-    sound = faults.count("-")
-    for length in sorted({0, *range(2, n + best[0] // COSTS["I"] + 1)}, key=lambda size: abs(size - sound)):
-        if COSTS["D"] * (n - length) > best[0] or COSTS["I"] * (length - n) > best[0]:
-            continue
-        found = _align(initials, faults, target_roles(length), best[0])
-        if found:
-            best = min(best, found)
-    return best
+    bound = min(COSTS["D"] * n, _first_guess(initials, faults))
+    aligned = _Alignment(initials, faults, bound)
+    # (cost, turns deleted before a system turn or -1 without one, length of the rest) for every length
+    found = [(aligned.cost(0, size), -1, size) for size in range(0, n + bound // COSTS["I"] + 1, 2)]
+    for i in (i for i, initial in enumerate(initials) if initial == "s"):
+        first = COSTS["D"] * i + aligned.turned(i, "s")[1]
+        found += [(first + aligned.cost(i + 1, size), i, size) for size in range(2, n - i + bound // COSTS["I"] + 1, 2)]
+    least = min(found)[0]
+    return least, min(aligned.audit(0, size) if i < 0 else "D" * i + "K" + aligned.audit(i + 1, size)
+                      for cost, i, size in found if cost == least)
 
 
 def apply_edits(turns: list[tuple[str, str]], audit: str) -> list[tuple[str, str]]:
