@@ -17,7 +17,8 @@ from hangar.sources.tables import FLIGHTS_SCHEMA, JSON_FEED_SCHEMA, MEDIA_LISTIN
 from hangar.streaming import merge
 
 
-def _source(spark: SparkSession, schema, root: str, table: str, max_files: int | None):
+def table_stream(spark: SparkSession, schema, root: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A table below ``root`` as a stream; files of any age are taken."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
@@ -41,7 +42,7 @@ def run_quarter_stats(spark: SparkSession, root: str, workspace: str,
     mode each micro-batch emits only the quarters it changed, which are written to that
     batch's folder. The current table is the newest row per quarter across batches.
     """
-    flights = _source(spark, FLIGHTS_SCHEMA, root, "flights", max_files)
+    flights = table_stream(spark, FLIGHTS_SCHEMA, root, "flights", max_files)
     agg = flights.where(F.col("arr_delay").isNotNull()).groupBy("year", "quarter").agg(
         F.count(F.lit(1)).alias("flights_cnt"), F.avg("arr_delay").alias("avg_arr_delay"))
 
@@ -69,7 +70,7 @@ MEDIA_DDL = ("relative_path string, size bigint, last_modified timestamp, etag s
 def run_media_catalog(spark: SparkSession, root: str, workspace: str,
                       max_files: int | None = None) -> DataFrame:
     """Upsert media listing rows by path; a later registration replaces the earlier row."""
-    media = _source(spark, MEDIA_LISTING_SCHEMA, root, "media_listing", max_files).select(
+    media = table_stream(spark, MEDIA_LISTING_SCHEMA, root, "media_listing", max_files).select(
         "relative_path", "size", "last_modified", "etag", "registered_at",
         text.media_kind(F.col("relative_path")).alias("kind"),
         text.report_id_from_path(F.col("relative_path")).alias("report_id"))
@@ -110,7 +111,7 @@ def run_master_records(spark: SparkSession, root: str, workspace: str,
     keeping the highest version (then later load, larger file, larger line) and the set of
     versions seen so far.
     """
-    lines = _source(spark, JSON_FEED_SCHEMA, root, "damage_report_json", max_files)
+    lines = table_stream(spark, JSON_FEED_SCHEMA, root, "damage_report_json", max_files)
     table = f"{workspace}/master_latest"
 
     def process(batch: DataFrame, batch_id: int) -> None:
