@@ -51,16 +51,22 @@ def stored_name(spark: SparkSession, name: str, root: str, inputs: list[str]) ->
     return f"{name}-{_tag(root, version)}"
 
 
-def materialized(spark: SparkSession, name: str, root: str, inputs: list[str],
-                 build: Callable[[], DataFrame]) -> DataFrame:
-    """The stored result of ``build()``, which reads the tables ``inputs`` below ``root``.
+def stored_folder(spark: SparkSession, name: str, root: str, inputs: list[str],
+                  build: Callable[[], DataFrame]) -> str:
+    """Where the result of ``build()`` is stored, which reads the tables ``inputs`` below ``root``.
 
     It is written when there is none yet for the files that those tables have now.
     """
     path = sess.shared_path(spark, stored_name(spark, name, root, inputs))
     if not sess.path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+def materialized(spark: SparkSession, name: str, root: str, inputs: list[str],
+                 build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored result of ``build()``, as :func:`stored_folder` keeps it."""
+    return spark.read.parquet(stored_folder(spark, name, root, inputs, build))
 
 
 def document_flow(spark: SparkSession, root: str) -> flow.DocumentTables:

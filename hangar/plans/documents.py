@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hangar import session as sess
 from hangar.functions import text, urls
 from hangar.operators import documents as docs
-from hangar.operators import ordering
+from hangar.operators import ordering, search
 from hangar.plans import common
 from hangar.sources import stage as stage_ops
 from hangar.sources import tables as src
@@ -497,3 +497,13 @@ def merge_changes(catalog: DataFrame, changes: DataFrame, parsed: DataFrame) ->
     inserted = last.where(F.col("action") == "INSERT").drop("action").join(
         rows, ["file_name", "last_modified"], "inner").select(*catalog.columns)
     return kept.unionByName(inserted)
+
+
+SEARCHED = ["bird strike", "hail dent radome", "corrosion beyond limits", "naïve façade", "lightning"]
+
+
+def document_search(spark: SparkSession, root: str, phrases: list[str] | None = None) -> DataFrame:
+    """Index the text of all current documents and return the ten best matches of each phrase."""
+    index = f"{sess.new_workspace(spark, 'search')}/index"
+    search.write_index(processed_catalog_upsert(spark, root), index, text="pdf_body")
+    return search.search(spark, index, phrases or SEARCHED).withColumnRenamed("key", "file_name")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangar import session as sess
 from hangar.functions import text
-from hangar.operators import asof, geo, models
+from hangar.operators import asof, geo, models, refresh
 from hangar.operators import curation as cur
 from hangar.operators import flights as fl
 from hangar.plans import common
@@ -16,6 +18,8 @@ from hangar.sources import tables as src
 from hangar.streaming import merge
 from hangar.streaming import records as rec_streams
 
+LATER_RECORDS = dt.datetime(2025, 2, 15, tzinfo=dt.timezone.utc)
+
 
 def _parsed_master(spark: SparkSession, root: str) -> DataFrame:
     return cur.parse_master(src.master_json(spark, root))
@@ -135,14 +139,30 @@ def curated_dataset(spark: SparkSession, root: str) -> DataFrame:
     return step("curated_damage", curated)
 
 
-def curated_table(spark: SparkSession, root: str) -> DataFrame:
-    """The curated table, stored for downstream reports until its inputs' files change."""
+def curated_folder(spark: SparkSession, root: str) -> str:
+    """Where the curated table is stored for downstream reports until its inputs' files change."""
     inputs = ["damage_report_json", "damage_txn_json", "media_listing", "locations"]
-    return common.materialized(spark, "curated_damage", root, inputs, lambda: cur.curated_records(
+    return common.stored_folder(spark, "curated_damage", root, inputs, lambda: cur.curated_records(
         master_records(spark, root), cur.parse_txn(src.txn_json(spark, root)),
         src.media_listing(spark, root), src.locations(spark, root)))
 
 
+def curated_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored curated table."""
+    return spark.read.parquet(curated_folder(spark, root))
+
+
+def curated_refresh(spark: SparkSession, root: str, later: dt.datetime = LATER_RECORDS) -> DataFrame:
+    """Store the curated table from what had arrived before an instant, take in the rest, and tell what changed."""
+    folder = f"{sess.new_workspace(spark, 'curated-refresh')}/tables"
+    feeds = [(src.master_json(spark, root), "loaded_at"), (src.txn_json(spark, root), "loaded_at"), (src.media_listing(spark, root), "registered_at")]
+    locations = src.locations(spark, root)
+    refresh.refresh_curated(folder, *[rows.where(F.col(at) < F.lit(later)) for rows, at in feeds], locations)
+    before = refresh.read_curated(spark, folder).checkpoint()
+    refresh.refresh_curated(folder, *[rows.where(F.col(at) >= F.lit(later)) for rows, at in feeds], locations)
+    return refresh.with_change(before, refresh.read_curated(spark, folder))
+
+
 def json_field_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How often each tracked nested field is present or empty in the master lines."""
     return cur.field_coverage(_parsed_master(spark, root))

@@ -12,25 +12,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangar import session as sess
 from hangar.functions import text
 from hangar.operators import flights as fl
-from hangar.plans import common, records
+from hangar.plans import common, records, views
+from hangar.plans.views import DOCUMENT_COLUMNS, SUMMARY_COLUMNS
 from hangar.sources import stage
 from hangar.sources import tables as src
+from hangar.streaming import documents as flow
 
-DOCUMENT_COLUMNS = ["report_id", "file_name", "file_url", "file_size", "last_modified",
-                    "page_count", "char_count", "pdf_metadata", "pdf_body"]
-SUMMARY_COLUMNS = ["ontime_year", "ontime_quarter", "flights_cnt", "avg_arr_delay"]
 PERIOD_YEAR, PERIOD_QUARTER = 2019, "Q1"
 PERIOD_START, PERIOD_END = dt.date(2019, 1, 1), dt.date(2019, 4, 1)
 
 
-def stored_period_flights(spark: SparkSession, root: str) -> DataFrame:
-    """The flight table laid out in its stored year/quarter/month partitions, built once for the files the table has.
+def stored_period_table(spark: SparkSession, root: str) -> str:
+    """The name of the flight table laid out in its stored year/quarter/month partitions, built once for the files the table has.
 
     The layout is registered as a catalog table with its partitions recorded, so a query
     that filters on year and quarter lists only those folders instead of the whole table.
@@ -45,7 +44,12 @@ def stored_period_flights(spark: SparkSession, root: str) -> DataFrame:
         src.register_partitioned(spark, src.LAKE_DATABASE, sess.shared_path(spark, "lake.db"),
                                  table, folder, src.FLIGHTS_SCHEMA,
                                  fl.PARTITION_KEYS)
-    return spark.table(name)
+    return name
+
+
+def stored_period_flights(spark: SparkSession, root: str) -> DataFrame:
+    """The flight table in its stored partitions."""
+    return spark.table(stored_period_table(spark, root))
 
 
 def attach_summary(documents: DataFrame, summary: DataFrame) -> DataFrame:
@@ -70,26 +74,24 @@ def final_report(documents: DataFrame, curated: DataFrame, summary: DataFrame) -
     return attach_summary(joined, summary)
 
 
-def _summary(spark: SparkSession, root: str, where: Column) -> DataFrame:
-    return fl.period_stats(stored_period_flights(spark, root).where(where))
+def publish_reports(spark: SparkSession, root: str, tables: flow.DocumentTables, partitions: str | None = None,
+                    dates: str | None = None, suffix: str = "") -> list[str]:
+    """Publish the report by partition values, by flight dates, or both, as lasting views over ``tables``."""
+    curated, flights = views.folder(records.curated_folder(spark, root)), stored_period_table(spark, root)
+    return [views.publish_report(spark, f"final_report_{kind}{suffix}", tables, curated, flights, period)
+            for kind, period in (("partitioned", partitions), ("date_range", dates)) if period]
 
 
 def final_report_partitioned(spark: SparkSession, root: str, year: int = PERIOD_YEAR,
                              quarter: str = PERIOD_QUARTER) -> DataFrame:
-    """The report for one quarter chosen by partition values; only its folders are read."""
-    report = final_report(common.processed_catalog(spark, root), records.curated_table(spark, root),
-                          _summary(spark, root, fl.partition_filter(year, quarter)))
-    report.createOrReplaceTempView("modeled_final_report_partitioned")
-    return spark.table("modeled_final_report_partitioned")
+    """The report for one quarter chosen by partition values, published as a view; only its folders are read."""
+    return spark.table(publish_reports(spark, root, common.document_flow(spark, root), partitions=views.partition_period(year, quarter))[0])
 
 
 def final_report_date_range(spark: SparkSession, root: str, start: dt.date = PERIOD_START,
                             end: dt.date = PERIOD_END) -> DataFrame:
-    """The same report with the period as a half-open flight-date range (reads every file)."""
-    report = final_report(common.processed_catalog(spark, root), records.curated_table(spark, root),
-                          _summary(spark, root, fl.date_range_filter(start, end)))
-    report.createOrReplaceTempView("modeled_final_report_date_range")
-    return spark.table("modeled_final_report_date_range")
+    """The same report with the period as a half-open flight-date range (reads every file), published as a view."""
+    return spark.table(publish_reports(spark, root, common.document_flow(spark, root), dates=views.date_period(start, end))[0])
 
 
 def quarterly_delay_stats(spark: SparkSession, root: str) -> DataFrame:

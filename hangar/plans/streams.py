@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangar import session as sess
-from hangar.operators import flights as fl
-from hangar.plans import common, records, reports
+from hangar.plans import common, reports, views
 from hangar.sources import tables as src
 from hangar.streaming import documents as flow
 from hangar.streaming import records as rec_streams
@@ -27,16 +26,9 @@ def _now() -> dt.datetime:
 
 
 def publish_views(spark: SparkSession, root: str, tables: flow.DocumentTables) -> None:
-    """T3: (re)define both final report views over the current processed catalog."""
-    processed = flow.read_processed_catalog(spark, tables)
-    curated = records.curated_table(spark, root)
-    flights = reports.stored_period_flights(spark, root)
-    reports.final_report(processed, curated, fl.period_stats(flights.where(
-        fl.partition_filter(reports.PERIOD_YEAR, reports.PERIOD_QUARTER)))) \
-        .createOrReplaceTempView("modeled_final_report_partitioned")
-    reports.final_report(processed, curated, fl.period_stats(flights.where(
-        fl.date_range_filter(reports.PERIOD_START, reports.PERIOD_END)))) \
-        .createOrReplaceTempView("modeled_final_report_date_range")
+    """T3: (re)define both final report views over the processed catalog."""
+    reports.publish_reports(spark, root, tables, views.partition_period(reports.PERIOD_YEAR, reports.PERIOD_QUARTER),
+                            views.date_period(reports.PERIOD_START, reports.PERIOD_END))
 
 
 def run_cycle(spark: SparkSession, steps: list[tuple[str, Callable[[], object]]], run_log: str) -> bool:

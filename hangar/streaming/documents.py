@@ -141,19 +141,20 @@ def run_ingest(spark: SparkSession, feed_dir: str, tables: DocumentTables, url_k
     return _committed(spark, tables.ingest_checkpoint, lambda: _run_stream(writer, max_batches))
 
 
-def _committed(spark: SparkSession, checkpoint: str, run: Callable[[], object]) -> int:
-    """Run a stream and count the micro-batches it committed, by the last batch in its checkpoint."""
+def last_committed(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the last micro-batch that a stream committed, or -1."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(name) for name in names if name.isdigit()), default=-1)
 
-    def last() -> int:
-        jvm = spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
-        return max((int(name) for name in names if name.isdigit()), default=-1)
 
-    before = last()
+def _committed(spark: SparkSession, checkpoint: str, run: Callable[[], object]) -> int:
+    """Run a stream and count the micro-batches it committed, by the last batch in its checkpoint."""
+    before = last_committed(spark, checkpoint)
     run()
-    return last() - before
+    return last_committed(spark, checkpoint) - before
 
 
 def parse_batch(batch: DataFrame, batch_id: int, stage: DataFrame, tables: DocumentTables) -> None:
@@ -169,9 +170,14 @@ def parse_batch(batch: DataFrame, batch_id: int, stage: DataFrame, tables: Docum
 
 
 def run_parse(spark: SparkSession, stage: DataFrame, tables: DocumentTables,
-              max_files_per_trigger: int | None = None, max_batches: int | None = None) -> int:
-    """T2: parse raw catalog rows appended since the last run. Returns micro-batches run."""
-    reader = spark.readStream.schema(RAW_CATALOG_SCHEMA)
+              max_files_per_trigger: int | None = None, max_batches: int | None = None,
+              nested: bool = False) -> int:
+    """T2: parse raw catalog rows appended since the last run. Returns micro-batches run.
+
+    ``nested`` also looks into the catalog's subfolders, where :mod:`hangar.streaming.catalog` keeps
+    what its stream ingested.
+    """
+    reader = spark.readStream.schema(RAW_CATALOG_SCHEMA).option("recursiveFileLookup", str(nested).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.parquet(tables.raw_catalog)

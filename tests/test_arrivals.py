@@ -7,10 +7,11 @@ import json
 from pyspark.sql import functions as F
 
 from hangar.functions import urls
-from hangar.plans import arrivals, documents
+from hangar.plans import arrivals, documents, reports
 from hangar.sources import objects
 from hangar.sources import tables as src
-from hangar.streaming import readiness, records
+from hangar.streaming import catalog, readiness, records
+from hangar.streaming import documents as flow
 
 NOON = dt.datetime(2025, 1, 1, 12)
 
@@ -94,3 +95,53 @@ def test_readiness_of_the_tables(spark, data_dir):
     want = {tuple(r) for r in rows.where("record_at IS NOT NULL").collect()}
     got = arrivals.stream_report_readiness(spark, root).collect()
     assert {tuple(r)[:5] for r in got} == want and any(r.complete_at for r in got)
+
+
+def test_published_views_stay_current(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = {(r.report, r.wave): r for r in arrivals.report_views_current(spark, root).collect()}
+    whole = reports.final_report_partitioned(spark, root)
+    assert spark.newSession().table("hangar_modeled.final_report_partitioned").count() == whole.count()
+    versions = whole.select("file_name", "last_modified").distinct().count()
+    for kind, period in (("partitioned", "year = 2019 AND quarter = 'Q1'"), ("date_range", "fl_date >= '2019-01-01' AND fl_date < '2019-04-01'")):
+        flights = src.flights(spark, root).where(f"arr_delay IS NOT NULL AND year = 2019 AND quarter = 'Q1' AND {period}")
+        report = reports.final_report_partitioned if kind == "partitioned" else reports.final_report_date_range
+        assert got[kind, 2].documents == versions and got[kind, 2].rows == report(spark, root).count()
+        assert got[kind, 2].flights_cnt == flights.count()
+        assert got[kind, 1].flights_cnt == flights.where("fl_date < '2019-02-15'").count()
+        assert 0 < got[kind, 1].documents < versions
+
+
+def test_files_added_by_sql_are_parsed_once(spark, data_dir):
+    root = f"{data_dir}/odd"
+    got = {(r.file_name, r.last_modified): r for r in arrivals.catalog_manual_load(spark, root).collect()}
+    want = {}
+    for r in {(r.relative_path, r.registered_at): r for r in src.stage_files(spark, root).collect()}.values():
+        is_pdf = bytes(r.content).startswith(b"%PDF-") and b"%%EOF" in bytes(r.content)
+        rows, parsed = want.get((r.relative_path, r.last_modified), (0, 0))
+        want[r.relative_path, r.last_modified] = rows + 1, parsed + is_pdf
+    assert {k: (r.raw_rows, r.processed_rows) for k, r in got.items()} == want
+    assert all(r.raw_rows == r.timed_rows for r in got.values())
+
+
+def test_an_insert_may_give_its_own_load_time(spark, tmp_path):
+    name = catalog.declare_catalog(spark, flow.DocumentTables(str(tmp_path)))
+    spark.sql(f"INSERT INTO {name} (file_name, insert_ts) VALUES ('a', TIMESTAMP'2020-01-01 00:00:00')")
+    spark.newSession().sql(f"INSERT INTO {name} (file_name) VALUES ('b')")
+    rows = {r.file_name: r.insert_ts for r in catalog.read_catalog(spark, name).collect()}
+    assert rows["a"].year == 2020 and rows["b"].year > 2020
+
+
+def test_backlog_counts_what_the_steps_have_not_taken(spark, data_dir):
+    root = f"{data_dir}/odd"
+    got = {(r.moment, r.step): r[2:] for r in arrivals.flow_backlog(spark, root).collect()}
+    versions = {(r.relative_path, r.registered_at): r for r in src.stage_listing(spark, root).collect()}.values()
+
+    def waiting(since, until=dt.datetime(2100, 1, 1)):
+        rows = [r for r in versions if since <= r.registered_at < until]
+        return len(rows), sum(r.size for r in rows), min((r.last_modified for r in rows), default=None), bool(rows)
+
+    february, march, never = dt.datetime(2025, 2, 15), dt.datetime(2025, 3, 1), dt.datetime(2099, 1, 1)
+    assert got == {("stopped", "ingest"): waiting(march), ("stopped", "parse"): waiting(february, march),
+                   ("ingested", "ingest"): waiting(never), ("ingested", "parse"): waiting(february),
+                   ("parsed", "ingest"): waiting(never), ("parsed", "parse"): waiting(never)}
