@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hangar import session as sess
 from hangar.functions import text
-from hangar.operators import asof, geo, models, refresh
+from hangar.operators import asof, geo, history, models, refresh
 from hangar.operators import curation as cur
 from hangar.operators import flights as fl
 from hangar.plans import common
@@ -18,6 +18,7 @@ from hangar.sources import tables as src
 from hangar.streaming import merge
 from hangar.streaming import records as rec_streams
 
+FIRST_MONTH, LAST_MONTH = dt.date(2018, 2, 1), dt.date(2020, 12, 1)
 LATER_RECORDS = dt.datetime(2025, 2, 15, tzinfo=dt.timezone.utc)
 
 
@@ -279,3 +280,16 @@ def damage_severity_model(spark: SparkSession, root: str) -> DataFrame:
     chosen = reports.select("report_id", "src_file", "line_no", "severity")
     return models.severity_model(chosen, parts, sess.new_workspace(spark, "severity-model"))
 
+
+def recurring_damage(spark: SparkSession, root: str) -> DataFrame:
+    """Damage that came back to a zone of an aircraft, and whether a repair was booked since the report before."""
+    chosen = latest_reports(spark, root).select("report_id", "src_file", "line_no", "tail_num", "reported_at")
+    found = cur.flatten_findings_parts(_parsed_master(spark, root)).select("report_id", "src_file", "line_no", "zone")
+    zones = found.where("zone IS NOT NULL").join(chosen, ["report_id", "src_file", "line_no"])
+    repairs = cur.txn_records(cur.parse_txn(src.txn_json(spark, root))).where("kind = 'REPAIR'")
+    return history.recurring_damage(zones, repairs)
+
+
+def aircraft_risk_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per aircraft and month, its flying and damage history before the month, and whether damage followed."""
+    return history.risk_features(src.flights(spark, root), latest_reports(spark, root), FIRST_MONTH, LAST_MONTH)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hangar.functions import text
+from hangar.operators import timeline
 from hangar.sources import tables as src
 
 DOC_STEPS = ["DOCS_T1_INGEST", "DOCS_T2_PARSE", "DOCS_T3_PUBLISH"]
@@ -88,3 +90,38 @@ def graph_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return g.select("graph_run_id", "steps", "last_step", "final_state", "started",
                     F.when(F.col("_done") == F.col("steps"), F.col("_fin")).alias("finished"),
                     (F.col("_ok") == 1).alias("complete"))
+
+
+def document_waits(documents: DataFrame, runs: DataFrame) -> DataFrame:
+    """When each of ``documents`` (with registered_at) was ingested and parsed, by the outcomes of the steps' runs.
+
+    A file is ingested by the first successful ingest run scheduled once it is there, and parsed by the first
+    successful parse run scheduled after that. Runs that never completed don't count. Adds ingested_at,
+    parsed_at, the whole seconds waited, and how many runs of both steps failed meanwhile (so far, if unparsed).
+    """
+    runs = runs.distinct().select(F.upper("name").alias("name"), "state", F.col("scheduled_time").alias("at"), "completed_time")
+
+    def done(step: str) -> DataFrame:
+        return runs.where((F.col("name") == step) & (F.col("state") == "SUCCEEDED") & F.col("completed_time").isNotNull())
+
+    failed = runs.where(F.col("name").isin(DOC_STEPS[:2]) & (F.col("state") == "FAILED"))
+    arrivals = documents.select(F.col("registered_at").alias("at")).distinct()
+    ingested = timeline.first_from(arrivals, done(DOC_STEPS[0]), "completed_time").withColumnRenamed("completed_time", "ingested_at")
+    parsed = timeline.first_from(ingested.select(F.col("ingested_at").alias("at")), done(DOC_STEPS[1]), "completed_time").toDF(
+        "ingested_at", "parsed_at")
+    waits = arrivals.join(ingested, "at", "left").join(parsed, "ingested_at", "left")
+    ends = timeline.count_before(parsed.select(F.col("parsed_at").alias("at")), failed).toDF("parsed_at", "until")
+    waits = waits.join(timeline.count_before(arrivals, failed), "at").join(ends, "parsed_at", "left").select(
+        F.col("at").alias("registered_at"), "ingested_at", "parsed_at",
+        F.floor((F.unix_micros("parsed_at") - F.unix_micros("at")) / F.lit(1_000_000)).alias("wait_seconds"),
+        F.greatest(F.coalesce("until", failed.select(F.count("*")).scalar()) - F.col("n"), F.lit(0)).alias("failed_runs"))
+    return documents.join(waits, "registered_at")
+
+
+def document_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """How long each staged PDF waited until the reports could show it, and the failed runs in between."""
+    whole = F.startswith(F.col("content"), F.lit(b"%PDF-")) & F.contains(F.col("content"), F.lit(b"%%EOF"))
+    named = src.stage_files(spark, root).where(whole).select(
+        "relative_path", "registered_at", text.report_id_from_path(F.col("relative_path")).alias("report_id"))
+    found = document_waits(named.where("report_id IS NOT NULL").distinct(), src.task_runs(spark, root))
+    return found.select("relative_path", "registered_at", "report_id", "ingested_at", "parsed_at", "wait_seconds", "failed_runs")
