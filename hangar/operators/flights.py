@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hangar.functions import text
+from hangar.sources.tables import FLIGHTS_SCHEMA
 
 PARTITION_KEYS = ["year", "quarter", "month"]
 CAUSES = [
@@ -48,8 +49,8 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str] = PARTITION_KEYS
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """Read a year/quarter/month layout written by :func:`write_partitioned`."""
-    return spark.read.parquet(path)
+    """Read flights stored in folders by :func:`write_partitioned`; a table without rows has no folders yet."""
+    return spark.read.schema(FLIGHTS_SCHEMA).parquet(path)
 
 
 def known_delay(flights: DataFrame) -> DataFrame:

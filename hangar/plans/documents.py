@@ -174,7 +174,7 @@ def stage_refresh(spark: SparkSession, root: str) -> DataFrame:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("refreshed_at").parquet(f"{ws}/changes"))
     stage_ops.directory_at(listing, LAST_REFRESH).write.mode("overwrite").parquet(f"{ws}/snapshot")
-    stored = spark.read.parquet(f"{ws}/changes")
+    stored = spark.read.schema(changes.schema).parquet(f"{ws}/changes")
     return stored.select("refreshed_at", "relative_path", "size", "last_modified", "action")
 
 

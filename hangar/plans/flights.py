@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,31 +88,32 @@ def arrival_delay_model(spark: SparkSession, root: str) -> DataFrame:
     return models.arrival_delay_model(src.flights(spark, root), sess.new_workspace(spark, "delay-model"))
 
 
+def _add_flights(summary: str, fact: str, rows: DataFrame) -> None:
+    """Add flights to the stored ones and renew the summary of their periods alone.
+
+    Both tables have a folder per year and quarter, so the refresh opens only those of the added rows and
+    leaves the other periods' files as they are. The periods of one delivery are few: they are listed here.
+    """
+    spark, periods = rows.sparkSession, ["year", "quarter"]
+    rows.hint("rebalance", *periods).write.mode("append").partitionBy(*periods).parquet(fact)
+    touched = [(r.year, r.quarter) for r in rows.select(*periods).distinct().collect()]
+    if not touched:
+        return
+    stored = fl.read_partitioned(spark, fact).where(reduce(or_, (fl.partition_filter(*period) for period in touched)))
+    fl.period_stats(stored).hint("rebalance", *periods).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*periods).parquet(summary)
+
+
 def summary_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the quarterly summary as a table partitioned by period and refresh only the
-    periods whose flight rows changed.
+    """Keep the quarterly summary as a table and refresh only the quarters whose flights changed.
 
-    First write: rows stored in 2018 and 2019. Then rows stored in 2020 arrive and the
-    2019 Q4 rows are delivered once more; the refresh recomputes just the periods that got
-    rows and overwrites those partitions (dynamic partition overwrite), leaving the rest.
+    The flights stored in 2018 and 2019 come first; then those of 2020 arrive, and those of 2019 Q4 once more.
     """
     ws = sess.new_workspace(spark, "summary-refresh")
     flights = src.flights(spark, root)
-    fact = f"{ws}/flights"
-    table = f"{ws}/quarterly_summary"
-
-    def write_summary(rows: DataFrame) -> None:
-        (fl.period_stats(rows).hint("rebalance", "year", "quarter").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "quarter").parquet(table))
-
-    first = flights.where(F.col("year").isin(2018, 2019))
-    first.write.mode("overwrite").parquet(fact)
-    write_summary(spark.read.parquet(fact))
-
-    late = flights.where((F.col("year") == 2020) | ((F.col("year") == 2019) & (F.col("quarter") == "Q4")))
-    late.write.mode("append").parquet(fact)
-    touched = late.select("year", "quarter").distinct()
-    all_rows = spark.read.parquet(fact)
-    write_summary(all_rows.join(touched, ["year", "quarter"], "left_semi"))
-    return spark.read.parquet(table).select("year", "quarter", "flights_cnt", "avg_arr_delay")
+    for rows in (flights.where("year IN (2018, 2019)"), flights.where("year = 2020 OR (year = 2019 AND quarter = 'Q4')")):
+        _add_flights(f"{ws}/quarterly_summary", f"{ws}/flights", rows)
+    if not sess.path_exists(spark, f"{ws}/quarterly_summary"):
+        return fl.period_stats(flights.limit(0))
+    return spark.read.schema("flights_cnt bigint, avg_arr_delay double, year int, quarter string").parquet(
+        f"{ws}/quarterly_summary").select("year", "quarter", "flights_cnt", "avg_arr_delay")

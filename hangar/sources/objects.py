@@ -34,11 +34,15 @@ def version_name(path: Column, registered_at: Column) -> Column:
     return F.concat(path, F.lit("#"), F.unix_micros(registered_at).cast("string"))
 
 
+def locate(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there."""
+    return fs.FileSystem.from_uri(re.sub(r"^([a-z][a-z0-9+.-]*):/(?!/)", r"\1:///", folder))
+
+
 def _place(folder: str, name: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder and where the object ``name`` lies in it."""
     digest = hashlib.sha256(name.encode()).hexdigest()
-    location = re.sub(r"^([a-z][a-z0-9+.-]*):/(?!/)", r"\1:///", folder)
-    system, base = fs.FileSystem.from_uri(location)
+    system, base = locate(folder)
     return system, f"{base}/{digest[:2]}/{digest}"
 
 

@@ -176,8 +176,8 @@ def read_file_bytes(catalog: DataFrame, stage: DataFrame, url_key: str,
                     at: dt.datetime | Column) -> DataFrame:
     """Open catalog rows by URL: byte count and SHA-256 of verified files, else an error.
 
-    URLs are checked before any bytes are touched; only verified rows join the stage bytes,
-    and the digest is computed where the bytes are, so only 64 characters per file move on.
+    Every staged file is hashed where its bytes are, so only 64 characters per file move on; rows without a
+    verified URL learn nothing of them. To open a few files only, see :mod:`hangar.sources.objects`.
     """
     checked = catalog.select(
         "file_name", "last_modified", "file_url",

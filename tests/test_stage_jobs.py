@@ -123,3 +123,27 @@ def test_pruning_reads_fewer_files_and_flags_misfiled_rows(spark, data_dir):
     rows = {r.scan: r for r in reports.pruning_comparison(spark, f"{data_dir}/sf0.1").collect()}
     assert rows["partition"].files_read < rows["date_range"].files_read
     assert rows["partition"].same_rows is False and rows["date_range"].same_rows is False
+
+
+def test_refresh_leaves_other_periods_alone(spark, tmp_path):
+    def flights(*rows):
+        return spark.createDataFrame(rows, "year int, quarter string, month int, arr_delay double")
+
+    def files():
+        return {f.parent.name: f.name for f in (tmp_path / "summary").glob("*/*/*.parquet")}
+
+    summary, fact = f"{tmp_path}/summary", f"{tmp_path}/flights"
+    flight_jobs._add_flights(summary, fact, flights((2019, "Q1", 1, 5.0), (2019, "Q2", 4, 1.0)))
+    first = files()
+    flight_jobs._add_flights(summary, fact, flights((2019, "Q2", 5, 3.0), (2019, "Q2", 5, None), (2019, "Q3", 7, 9.0)))
+    flight_jobs._add_flights(summary, fact, flights((2019, "Q3", 7, 9.0)).limit(0))
+    assert files()["quarter=Q1"] == first["quarter=Q1"] and files()["quarter=Q2"] != first["quarter=Q2"]
+    assert sorted((r.quarter, r.flights_cnt, r.avg_arr_delay) for r in spark.read.parquet(summary).collect()) == [
+        ("Q1", 1, 5.0), ("Q2", 2, 2.0), ("Q3", 1, 9.0)]
+
+
+def test_empty_tables_give_empty_results(spark, root, tmp_path):
+    for table in ("flights", "staged_files"):
+        spark.read.parquet(f"{root}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (flight_jobs.summary_refresh, flight_jobs.flights_partitioned_write, documents.stage_refresh):
+        assert job(spark, str(tmp_path)).collect() == []
