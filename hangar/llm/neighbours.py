@@ -1,11 +1,10 @@
 """Approximate nearest neighbours by cosine: a neighbour graph refined by joins, searched greedily.
 
 Vectors are first put in leaves of a few random partitionings, where near ones are found exactly.
-NN-descent then improves the graph: every vector's neighbourhood (the vectors it points to, and
-some that point to it) is joined with the vectors, and neighbours of a common neighbour are
-compared with each other. A search walks from a query's own place in the graph to the best
-neighbours of the best vectors found so far. Equal vectors are one node of the graph, so a vector
-that very many rows share costs no more than any other.
+NN-descent then improves the graph: every vector sends itself to the vectors it points to, and those
+that meet at a common neighbour are compared with each other, unless they met there before. A search
+walks from a query's own place in the graph to the neighbours of the best vectors found so far. Equal
+vectors are one node of the graph, so a vector that very many rows share costs no more than any other.
 """
 
 from __future__ import annotations
@@ -19,19 +18,19 @@ from pyspark.sql import functions as F
 
 from hangar.session import checkpoint_root
 
-#: Neighbours of a vector in the graph, and how many that point to it join its neighbourhood.
-DEGREE, BACKWARD = 24, 8
+#: Neighbours of a vector in the graph.
+DEGREE = 32
 #: Vectors in a leaf of a random partitioning, and number of partitionings.
 LEAF, PARTITIONINGS = 4096, 12
 #: The graph is refined until a round changes no more than this share of its edges.
-SETTLED = 0.001
+SETTLED = 0.01
 #: Vectors that a search keeps in view, and how often it looks at the neighbours of new ones.
-BEAM, STEPS = 48, 3
-#: Best new neighbours that one common neighbour may propose to a vector in a round.
-_PROPOSED = 20
+BEAM, STEPS = 64, 3
+#: Vectors compared at once where they meet, and the best of them that each is told of.
+_MEETING, _PROPOSED = 96, 16
 _SIGNS = 20
 _BLOCK = 256
-_EDGE = "node long, other long, score float"
+_GRAPH = "node long, packed binary, others array<long>, scores array<float>, fresh array<boolean>"
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -47,9 +46,13 @@ def _packed(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, np.float16).reshape(len(column), -1).astype(np.float32)
 
 
-def _edges(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score.astype(np.float32))],
-                                      ["node", "other", "score"])
+def _rows(node: np.ndarray, packed: pa.Array | None, counts: np.ndarray, other: np.ndarray, score: np.ndarray,
+          fresh: np.ndarray) -> pa.RecordBatch:
+    """Rows of the graph: the next ``counts`` entries of the last three arrays belong to each node."""
+    ends = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (other, score.astype(np.float32), fresh)]
+    packed = pa.nulls(len(node), pa.binary()) if packed is None else packed
+    return pa.RecordBatch.from_arrays([pa.array(node), packed, *lists], ["node", "packed", "others", "scores", "fresh"])
 
 
 def distinct_vectors(vectors: DataFrame, key: str, vector: str, copies: int) -> DataFrame:
@@ -65,23 +68,7 @@ def distinct_vectors(vectors: DataFrame, key: str, vector: str, copies: int) ->
     return few.withColumn("node", F.min("id").over(Window.partitionBy("vector"))).select("node", "id", "vector")
 
 
-def _best(edges: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best rows of every node; ``edges`` has each pair once."""
-    best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    return edges.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).drop("rank")
-
-
-def _merged(edges: DataFrame) -> DataFrame:
-    """Each pair once, with its score."""
-    return edges.groupBy("node", "other").agg(F.max("score").alias("score"))
-
-
-def _backward(edges: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best of the nodes that point to a node."""
-    return _best(edges.selectExpr("other AS node", "node AS other", "score"), count)
-
-
-def _leaf_edges(nodes: DataFrame, count: int) -> DataFrame:
+def _leaves(nodes: DataFrame, count: int) -> DataFrame:
     """Exact neighbours within leaves: runs of vectors sorted by the sides of random planes they lie on."""
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,17 +91,20 @@ def _leaf_edges(nodes: DataFrame, count: int) -> DataFrame:
             for start, end in zip(starts, [*starts[1:], len(leaves)]):
                 part = leaves.slice(start, end - start)
                 ids, rows = part.column(1).to_numpy(), _packed(part.column(2))
+                once = part.column(0)[0].as_py() >> _SIGNS == 0  # each vector goes on with one of its leaves
                 for first in range(0, len(ids), _BLOCK):
                     own = ids[first:first + _BLOCK]
                     near = rows[first:first + _BLOCK] @ rows.T
                     near[own[:, None] == ids] = -2
                     at = np.argpartition(-near, min(DEGREE, len(ids)) - 1, axis=1)[:, :DEGREE]
                     score = np.take_along_axis(near, at, 1)
-                    yield _edges(np.repeat(own, at.shape[1])[score.ravel() > -2], ids[at][score > -2], score[score > -2])
+                    kept = score > -2
+                    yield _rows(own, part.column(2).slice(first, _BLOCK) if once else None, kept.sum(1), ids[at][kept], score[kept],
+                                np.ones(kept.sum(), bool))
 
     coded = nodes.mapInArrow(sides, "code long, node long, packed binary")
     tasks = max(1, count * PARTITIONINGS // (2 * LEAF))
-    return coded.repartitionByRange(tasks, "code", "node").sortWithinPartitions("code", "node").mapInArrow(compare, _EDGE)
+    return coded.repartitionByRange(tasks, "code", "node").sortWithinPartitions("code", "node").mapInArrow(compare, _GRAPH)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], end_of: Callable[[np.ndarray], int]) -> Iterator[pa.RecordBatch]:
@@ -131,76 +121,103 @@ def _cut(batches: Iterator[pa.RecordBatch], end_of: Callable[[np.ndarray], int])
         yield rest[0]
 
 
-def _descend(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Better edges, found by comparing the members of every neighbourhood with each other.
+def _merged(rows: DataFrame) -> DataFrame:
+    """One row for each node with its best neighbours; those that an older row has are not fresh."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _cut(batches, lambda nodes: int(np.searchsorted(nodes, nodes[-1]))):
+            whole = part.filter(part.column(1).is_valid())
+            of = np.repeat(part.column(0).to_numpy(), part.column(2).value_lengths().fill_null(0).to_numpy())
+            other, score, fresh = (part.column(i).flatten().to_numpy(zero_copy_only=False) for i in (2, 3, 4))
+            order = np.lexsort((fresh, other, of))
+            of, other, score, fresh = (v[order] for v in (of, other, score, fresh))
+            first = np.ones(len(of), bool)
+            first[1:] = (of[1:] != of[:-1]) | (other[1:] != other[:-1])
+            of, other, score, fresh = (v[first] for v in (of, other, score, fresh))
+            order = np.lexsort((other, -score, of))
+            of, other, score, fresh = (v[order] for v in (of, other, score, fresh))
+            best = np.arange(len(of)) - np.searchsorted(of, of) < DEGREE
+            nodes = whole.column(0).to_numpy()
+            counts = np.searchsorted(of[best], nodes, "right") - np.searchsorted(of[best], nodes)
+            yield _rows(nodes, whole.column(1), counts, other[best], score[best], fresh[best])
 
-    The column fresh tells which of them are not in ``edges``.
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(merge, _GRAPH)
+
+
+def _descend(graph: DataFrame) -> DataFrame:
+    """A better graph, found by comparing vectors that point to the same one.
+
+    A popular vector's visitors are compared in groups of ``_MEETING``, and its partition may be split.
     """
-    worst = edges.groupBy("node").agg(
-        F.when(F.count("*") < DEGREE, F.lit(-2.0)).otherwise(F.min("score")).cast("float").alias("worst"))
-    members = edges.select("node", "other").unionAll(_backward(edges, BACKWARD).select("node", "other")).unionAll(
-        nodes.selectExpr("node", "node AS other")).toDF("centre", "node")
-    rows = members.join(nodes.join(worst, "node", "left"), "node").select(
-        "centre", "node", F.coalesce("worst", F.lit(-2.0).cast("float")).alias("worst"), "packed")
+    sent = F.concat(F.arrays_zip(F.col("others").alias("centre"), F.col("fresh").alias("new")),
+                    F.array(F.struct(F.col("node").alias("centre"), F.lit(False).alias("new"))))
+    worst = F.when(F.size("scores") < DEGREE, F.lit(-2.0)).otherwise(F.array_min("scores")).cast("float").alias("worst")
+    visits = graph.select(F.inline(sent), "node", worst, "packed")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _cut(batches, lambda centres: int(np.searchsorted(centres, centres[-1]))):
-            centres, ids = part.column(0).to_numpy(), part.column(1).to_numpy()
-            once = (np.diff(centres, prepend=centres[0] - 1) != 0) | (np.diff(ids, prepend=ids[0] - 1) != 0)
-            part = part.filter(pa.array(once))  # two vectors that point to each other come twice
-            centres, ids, worst_of = (part.column(i).to_numpy() for i in range(3))
-            vectors = _packed(part.column(3))
-            starts = np.flatnonzero(np.diff(centres, prepend=centres[0] - 1))
+            centres, new, ids, worst_of = (part.column(i).to_numpy(zero_copy_only=False) for i in range(4))
+            vectors = _packed(part.column(4))
+            starts = np.flatnonzero(np.diff(centres, prepend=centres[0] - 1)).tolist()
             found = []
-            for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]):
-                near = vectors[a:b] @ vectors[a:b].T
-                np.fill_diagonal(near, -2)
-                at = np.argsort(-near, axis=1)[:, :_PROPOSED]
-                score = np.take_along_axis(near, at, 1)
-                row, column = np.nonzero(score > worst_of[a:b, None])
-                found.append((ids[a + row], ids[a + at[row, column]], score[row, column]))
-            yield _edges(*(np.concatenate(f) for f in zip(*found)))
+            for start, end in zip(starts, [*starts[1:], len(ids)]):
+                for a in range(start, end, _MEETING):
+                    b = min(a + _MEETING, end)
+                    if b - a < 2 or not new[a:b].any():
+                        continue
+                    near = vectors[a:b] @ vectors[a:b].T
+                    near[~(new[a:b, None] | new[a:b])] = -2
+                    np.fill_diagonal(near, -2)
+                    at = np.argpartition(-near, min(_PROPOSED, b - a) - 1, axis=1)[:, :_PROPOSED]
+                    score = np.take_along_axis(near, at, 1)
+                    better = score > worst_of[a:b, None]
+                    found.append((ids[a:b], better.sum(1), ids[a:b][at][better], score[better]))
+            if found:
+                node, counts, other, score = (np.concatenate(f) for f in zip(*found))
+                rows = _rows(node, None, counts, other, score, np.ones(len(other), bool))
+                yield rows.filter(pa.array(counts > 0))
 
-    better = rows.repartition("centre").sortWithinPartitions("centre", "node").mapInArrow(compare, _EDGE)
-    both = edges.withColumn("fresh", F.lit(False)).unionAll(better.withColumn("fresh", F.lit(True)))
-    return _best(both.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")), DEGREE)
+    met = visits.hint("rebalance", "centre").sortWithinPartitions("centre", "node").mapInArrow(compare, _GRAPH)
+    return _merged(graph.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False))).unionAll(met))
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
-    """(node, other, score): up to ``DEGREE`` near neighbours of each of ``nodes`` (node, packed)."""
-    edges = _best(_merged(_leaf_edges(nodes, nodes.count())), DEGREE).checkpoint()
+    """``nodes`` (node, packed) with up to ``DEGREE`` near neighbours each, best first, and their scores."""
+    graph = _merged(_leaves(nodes, nodes.count())).checkpoint()
     while True:
-        refined = _descend(edges, nodes).checkpoint()
-        edges = refined.drop("fresh")
-        if refined.where("fresh").count() <= SETTLED * refined.count():
-            return edges
+        graph = _descend(graph).checkpoint()
+        changed, edges = graph.agg(F.sum(F.size(F.filter("fresh", lambda f: f))), F.sum(F.size("others"))).first()
+        if (changed or 0) <= SETTLED * (edges or 0):
+            return graph
 
 
-def _scored(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, other, score) for pairs of nodes."""
+def search(starts: DataFrame, graph: DataFrame) -> DataFrame:
+    """Greedy search for every node of ``starts``: (node, other) of the best vectors in view."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if len(b):
-                yield _edges(b.column(0).to_numpy(), b.column(1).to_numpy(), (_packed(b.column(2)) * _packed(b.column(3))).sum(1))
-
-    rows = pairs.select("node", "other").join(nodes.toDF("other", "b"), "other").join(nodes.toDF("node", "a"), "node")
-    return rows.select("node", "other", "a", "b").mapInArrow(score, _EDGE)
-
+                near = (_packed(b.column(2)) * _packed(b.column(3))).sum(1)
+                yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(near), b.column(4)], ["node", "other", "score", "onward"])
 
-def search(starts: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Greedy search for every node of ``starts``: (node, other, score) of the best vectors in view."""
-    seen = starts.selectExpr("node", "node AS other", "CAST(1 AS FLOAT) AS score").distinct()
-    fresh = seen
-    onward = edges.unionAll(_backward(edges, DEGREE)).select("node", "other").toDF("other", "next").checkpoint()
+    known = graph.select(F.col("node").alias("other"), F.col("packed").alias("b"), F.col("others").alias("onward"))
+    state = graph.join(starts.select("node").distinct(), "node", "left_semi").select(
+        "node", "packed", F.array(F.struct(F.lit(1.0).cast("float").alias("score"), F.col("node").alias("other"))).alias("view"),
+        F.array("node").alias("seen"), F.col("others").alias("next")).checkpoint()
     for _ in range(STEPS):
-        reached = fresh.join(onward, "other").select("node", F.col("next").alias("other"), F.lit(None).cast("float").alias("score"))
-        found = _scored(_merged(reached.unionAll(seen)).where("score IS NULL"), nodes).withColumn("fresh", F.lit(True))
-        view = found.unionAll(seen.withColumn("fresh", F.lit(False)))
-        best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-        view = view.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= BEAM).checkpoint()
-        seen, fresh = view.select("node", "other", "score"), view.where("fresh").select("node", "other", "score")
-    return seen
+        visits = state.select("node", F.col("packed").alias("a"), F.explode("next").alias("other")).join(known, "other")
+        visited = visits.select("node", "other", "a", "b", "onward").mapInArrow(
+            score, "node long, other long, score float, onward array<long>").groupBy("node").agg(
+            F.collect_list(F.struct("score", "other", "onward")).alias("found"))
+        rows = state.join(visited, "node", "left").withColumn("found", F.coalesce("found", F.array()))
+        view = F.concat("view", F.transform("found", lambda v: F.struct(v["score"].alias("score"), v["other"].alias("other"))))
+        rows = rows.select("node", "packed", F.slice(F.sort_array(view, asc=False), 1, BEAM).alias("view"),
+                           F.concat("seen", "next").alias("seen"),
+                           F.slice(F.sort_array("found", asc=False), 1, BEAM).alias("found"))
+        inside = F.filter("found", lambda v: v["score"] >= F.element_at("view", -1)["score"])
+        onward = F.array_distinct(F.flatten(F.transform(inside, lambda v: v["onward"])))
+        state = rows.select("node", "packed", "view", "seen", F.array_except(onward, "seen").alias("next")).checkpoint()
+    return state.select("node", F.explode("view.other").alias("other"))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -224,7 +241,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, key: str = "
     nodes = originals.mapInArrow(pack, "node long, packed binary").checkpoint()
     asked = queries.select(F.col(key).cast("long").alias("query_id"), F.col(vector).alias("vector")).distinct() \
         .join(originals, "vector").select("query_id", "node")
-    found = search(asked.select("node"), build_graph(nodes), nodes).select("node", "other")
+    found = search(asked, build_graph(nodes))
 
     def cosine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
