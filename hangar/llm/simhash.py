@@ -84,10 +84,14 @@ def fingerprints(docs: DataFrame, text: str = "text", key: str = "doc_id", words
     return rows.mapInArrow(run, f"key {kind}, fingerprint long").withColumnRenamed("key", key)
 
 
-def near_links(values: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Links (a, b) that connect all distinct ``fingerprint`` values within ``max_distance`` bits."""
-    if max_distance not in (1, 2):
-        raise ValueError("max_distance is 1 or 2")
+def shared_variants(values: DataFrame) -> DataFrame:
+    """(variant, fingerprint, n) for every one-wildcard variant that n > 1 of the distinct fingerprints have.
+
+    Spark estimates rows after an ``explode`` by those before it. So the few bytes of fingerprints are spread
+    over all shuffle partitions first, and here and in :func:`near_links` joins are hinted as sort-merge
+    joins: else very many variants are made in one task and sent through the driver as a small table.
+    """
+    values = values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     value = F.col("fingerprint")
     halves = (value.bitwiseAND(F.lit(2 ** HALF - 1)), F.shiftrightunsigned(value, HALF))
     variants = F.array(*[
@@ -95,10 +99,18 @@ def near_links(values: DataFrame, max_distance: int = 2) -> DataFrame:
         for side, half in enumerate(halves) for bit in range(HALF)])
     indexed = values.select("fingerprint", F.explode(variants).alias("variant"))
     shared = indexed.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1")
-    indexed = indexed.join(shared, "variant").checkpoint()
+    return indexed.hint("merge").join(shared, "variant")
+
+
+def near_links(values: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Links (a, b) that connect all distinct ``fingerprint`` values within ``max_distance`` bits."""
+    if max_distance not in (1, 2):
+        raise ValueError("max_distance is 1 or 2")
+    value = F.col("fingerprint")
+    indexed = shared_variants(values).checkpoint()
 
     few = indexed.where(F.col("n") <= PAIRED)
-    pairs = (few.selectExpr("variant", "fingerprint AS a").join(few.selectExpr("variant", "fingerprint AS b"), "variant")
+    pairs = (few.selectExpr("variant", "fingerprint AS a").hint("merge").join(few.selectExpr("variant", "fingerprint AS b"), "variant")
              .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
              .select("a", "b"))
 
@@ -107,11 +119,11 @@ def near_links(values: DataFrame, max_distance: int = 2) -> DataFrame:
     changed = F.array(value, *[value.bitwiseXOR(F.lit(bit)) for bit in signed])
     if max_distance == 1:  # a value itself must be one of the two
         near = many.select(value.alias("a"), F.explode(changed).alias("b"))
-        stars = near.join(many.select(value.alias("b")), "b").where("a != b").select("a", "b")
+        stars = near.hint("merge").join(many.select(value.alias("b")), "b").where("a != b").select("a", "b")
     else:
         near = many.select(value.alias("a"), F.explode(changed).alias("value"))
         least = near.groupBy("value").agg(F.min("a").alias("b"))
-        stars = near.join(least, "value").where("a != b").select("a", "b")
+        stars = near.hint("merge").join(least, "value").where("a != b").select("a", "b")
     return pairs.unionAll(stars).distinct()
 
 

@@ -57,6 +57,13 @@ def test_links_find_every_group_in_small_and_crowded_variants(spark):
     assert {k: min(g) for g in groups.values() for k in g} == slow_components(items)
 
 
+def test_variants_never_pass_through_the_driver(spark):
+    values = spark.range(200).selectExpr("id AS fingerprint")
+    for found in (simhash.shared_variants(values), simhash.near_links(values), simhash.near_links(values, 1)):
+        assert found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documents_with_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(400))
     rows = [(5, long, 1), (3, long + " end", 1), (9, None, 1), (8, "", 1), (4, "alone here", 1), (4, "alone here", 1), (None, long, 1)]
