@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from hangar import session as sess
 from hangar.operators import documents as docs
 from hangar.plans import common, streams
+from hangar.plans import documents as document_jobs
 from hangar.sources import stage as stage_ops
 from hangar.sources import tables as src
 from hangar.streaming import documents as flow
@@ -45,6 +46,16 @@ def test_restart_recovery_equals_one_run(spark, data_dir):
         _comparable(_batch_processed(spark, root))
 
 
+def test_small_batches_use_a_task_per_core(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sess, "new_workspace", lambda *_: str(tmp_path))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    assert int(before) > cores
+    document_jobs.backlog_drain(spark, f"{data_dir}/sf0.001")
+    assert len([p for p in (tmp_path / "tables/_checkpoints/ingest/state/0").iterdir() if p.name.isdigit()]) == cores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_backlog_batches_are_bounded(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     ws = sess.new_workspace(spark, "test-backlog")
