@@ -46,6 +46,13 @@ def test_restart_recovery_equals_one_run(spark, data_dir):
         _comparable(_batch_processed(spark, root))
 
 
+def test_restart_takes_all_that_is_left_at_once(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sess, "new_workspace", lambda *_: str(tmp_path))
+    streams.ingest_restart_recovery(spark, f"{data_dir}/odd", versions_per_file=1)
+    assert len(list((tmp_path / "registration_feed").glob("feed_block=*"))) > 5
+    assert flow.last_committed(spark, f"{tmp_path}/tables/_checkpoints/ingest") < 5
+
+
 def test_small_batches_use_a_task_per_core(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(sess, "new_workspace", lambda *_: str(tmp_path))
     before = spark.conf.get("spark.sql.shuffle.partitions")
