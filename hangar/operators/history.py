@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hangar.operators.flights import flights_dedup
+
 #: Days of flying before a month that describe an aircraft.
 FLYING_DAYS = 90
 
@@ -59,7 +61,8 @@ def risk_features(flights: DataFrame, reports: DataFrame, first: dt.date, last:
         return F.trunc(F.add_months(day, 1), "month")
 
     flown = F.coalesce(F.col("cancelled") != 1, F.lit(True))
-    flying = flights.where("tail_num IS NOT NULL AND fl_date IS NOT NULL").distinct().groupBy("tail_num", "fl_date", "origin").agg(
+    known = flights.where("tail_num IS NOT NULL AND fl_date IS NOT NULL")
+    flying = flights_dedup(known, flights.count()).groupBy("tail_num", "fl_date", "origin").agg(
         F.count_if(flown).alias("flown"), F.count_if(~flown).alias("cancelled"), F.count_if(F.col("arr_delay") >= 15).alias("late"),
         F.sum("arr_delay").alias("delay"), F.count("arr_delay").alias("timed"))
     damage = reports.select("tail_num", F.to_date("reported_at").alias("day")).dropna().groupBy(
