@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hangar.operators.flights import flights_dedup
+
 
 def arrival_delay_model(flights: DataFrame, workspace: str) -> DataFrame:
     """Linear model of arrival delay; trains on 2018-2019, tests on 2020.
@@ -17,7 +19,7 @@ def arrival_delay_model(flights: DataFrame, workspace: str) -> DataFrame:
     row per split with the model's and the training-mean baseline's mean absolute error. An unknown
     departure time or distance counts as 0. The prepared rows are stored once for all fitting passes.
     """
-    rows = flights.distinct().where(F.col("arr_delay").isNotNull() & F.col("dep_delay").isNotNull()) \
+    rows = flights_dedup(flights).where(F.col("arr_delay").isNotNull() & F.col("dep_delay").isNotNull()) \
         .withColumn("fl_month", F.month("fl_date").cast("double")) \
         .withColumn("yr", F.year("fl_date")).fillna(0, ["crs_dep_time", "distance"])
     rows.write.parquet(f"{workspace}/rows")
