@@ -43,21 +43,15 @@ def _length(steps: list[Column]) -> Column:
     return F.sqrt(sum((step * step for step in steps[1:]), steps[0] * steps[0]))
 
 
-def _apart(other: Column) -> Column:
-    """Straight distance between (x, y, z) and the same fields of ``other``."""
-    return _length([F.col(axis) - other[axis] for axis in "xyz"])
+def _apart() -> Column:
+    """Straight distance between (x, y, z) and the place ``at``."""
+    return _length([F.col(axis) - F.col(f"at.{axis}") for axis in "xyz"])
 
 
-def _corner(cell: Column, level: int) -> Column:
-    """The smallest x, y and z of a cell."""
-    size = 1 << level
-    place = {"x": F.floor(cell / (size * size)), "y": F.floor(cell / size) % size, "z": cell % size}
-    return F.struct(*[(at * (2 / size) - 1).alias(axis) for axis, at in place.items()])
-
-
-def _gap(corner: Column, level: int) -> Column:
-    """Straight distance between (x, y, z) and the nearest part of a cell."""
+def _gap(level: int) -> Column:
+    """Straight distance between (x, y, z) and the nearest part of the cell that holds the place ``at``."""
     width = 2 / (1 << level)
+    corner = {a: F.least(F.floor((F.col(f"at.{a}") + 1) / width), F.lit((1 << level) - 1)) * width - 1 for a in "xyz"}
     return _length([F.greatest(corner[a] - F.col(a), F.col(a) - corner[a] - width, F.lit(0.0)) for a in "xyz"])
 
 
@@ -74,19 +68,19 @@ def nearest(points: DataFrame, places: DataFrame, key: str, others: list[str]) -
     known = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     spots = (places.where(known).groupBy("lat", "lon").agg(F.min(F.struct(key, *others)).alias("place"))
              .withColumns(_on_sphere(F.col("lat"), F.col("lon"))).checkpoint())
+    held, one_of = spots, {}
+    for level in range(HALVINGS, 0, -_STEP):  # the place that stands for a cell also stands for a cell inside
+        held = held.groupBy(_cell(level).alias("inner")).agg(F.min(F.struct("x", "y", "z")).alias("at")).select("inner", "at.*").checkpoint()
+        one_of[level] = held.select(_cell(level - _STEP).alias("cell"), "inner", F.struct("x", "y", "z").alias("at"))
+    # Few bytes, but each point meets many cells: without this, all of that could be one task's work.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     search = (points.where(known).select("lat", "lon").distinct().withColumns(_on_sphere(F.col("lat"), F.col("lon")))
-              .withColumns({"cell": F.lit(0).cast("long"), "bound": F.lit(3.0)}))
-    for level in range(0, HALVINGS, _STEP):
-        below = level + _STEP
-        inside = spots.groupBy(_cell(level).alias("cell"), _cell(below).alias("inner")).agg(F.min(F.struct("x", "y", "z")).alias("at"))
-        inside = inside.groupBy("cell").agg(F.collect_list(
-            F.struct("inner", "at", _corner(F.col("inner"), below).alias("corner"))).alias("inside"))
-        if not level:  # one row, as all of space is one cell
-            inside = F.broadcast(inside)
-        met = search.join(inside, "cell").withColumn(
-            "bound", F.least("bound", F.array_min(F.transform("inside", lambda c: _apart(c["at"])))))
-        near = F.filter("inside", lambda c: _gap(c["corner"], below) <= F.col("bound") + _SLACK)
-        search = met.select("lat", "lon", "x", "y", "z", "bound", F.explode(F.transform(near, lambda c: c["inner"])).alias("cell"))
+              .withColumn("cell", F.lit(0).cast("long")).repartition(tasks).checkpoint())
+    for level in range(_STEP, HALVINGS + 1, _STEP):
+        inside = F.broadcast(one_of[level]) if level == _STEP else one_of[level]  # at first, all of space is one cell
+        bound = search.join(inside, "cell").groupBy("lat", "lon").agg(F.min(_apart()).alias("bound"))
+        search = (search.join(bound, ["lat", "lon"]).join(inside, "cell").where(_gap(level) <= F.col("bound") + _SLACK)
+                  .select("lat", "lon", "x", "y", "z", F.col("inner").alias("cell")).checkpoint())
     last = spots.select(_cell(HALVINGS).alias("cell"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "place")
     found = search.join(last, "cell").groupBy("lat", "lon").agg(F.min(F.struct(
         haversine_km(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon")).alias("distance_km"), "place")).alias("best"))

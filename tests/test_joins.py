@@ -65,3 +65,12 @@ def test_nearest_without_places(spark):
     points = spark.createDataFrame([("R1", 1.0, 2.0)], "report_id string, lat double, lon double")
     places = spark.createDataFrame([], "id long, lat double, lon double")
     assert [tuple(r) for r in geo.nearest(points, places, "id", []).collect()] == [("R1", 1.0, 2.0, None, None)]
+
+
+def test_nearest_compares_rows_not_arrays(spark):
+    # Functions over an array of all cells, for every point, took about 9 ms a point.
+    points = spark.createDataFrame([("R1", 1.0, 2.0), ("R2", 50.0, 8.0)], "report_id string, lat double, lon double")
+    places = spark.createDataFrame([(i, float(i), float(i)) for i in range(60)], "id long, lat double, lon double")
+    found = geo.nearest(points, places, "id", [])
+    assert "lambdafunction" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.report_id: r.id for r in found.collect()} == {"R1": 1, "R2": 38}
