@@ -28,6 +28,8 @@ SETTLED = 0.01
 BEAM, STEPS = 64, 3
 #: Vectors compared at once where they meet, and the best of them that each is told of.
 _MEETING, _PROPOSED = 96, 16
+#: Visitors of a vector from which they are dealt out to several tasks.
+_CROWD = 2048
 _SIGNS = 20
 _BLOCK = 256
 _GRAPH = "node long, packed binary, others array<long>, scores array<float>, fresh array<boolean>"
@@ -147,12 +149,15 @@ def _merged(rows: DataFrame) -> DataFrame:
 def _descend(graph: DataFrame) -> DataFrame:
     """A better graph, found by comparing vectors that point to the same one.
 
-    A popular vector's visitors are compared in groups of ``_MEETING``, and its partition may be split.
+    A popular vector's visitors are compared in groups of ``_MEETING``, and by several tasks if they are a crowd.
     """
     sent = F.concat(F.arrays_zip(F.col("others").alias("centre"), F.col("fresh").alias("new")),
                     F.array(F.struct(F.col("node").alias("centre"), F.lit(False).alias("new"))))
     worst = F.when(F.size("scores") < DEGREE, F.lit(-2.0)).otherwise(F.array_min("scores")).cast("float").alias("worst")
-    visits = graph.select(F.inline(sent), "node", worst, "packed")
+    crowds = graph.select(F.explode("others").alias("centre")).groupBy("centre").agg(
+        F.ceil(F.count("*") / _CROWD).alias("parts")).where("parts > 1")
+    visits = graph.select(F.inline(sent), "node", worst, "packed").join(F.broadcast(crowds), "centre", "left")
+    visits = visits.withColumn("part", F.coalesce(F.pmod(F.xxhash64("node"), "parts"), F.lit(0))).drop("parts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _cut(batches, lambda centres: int(np.searchsorted(centres, centres[-1]))):
@@ -177,7 +182,7 @@ def _descend(graph: DataFrame) -> DataFrame:
                 rows = _rows(node, None, counts, other, score, np.ones(len(other), bool))
                 yield rows.filter(pa.array(counts > 0))
 
-    met = visits.hint("rebalance", "centre").sortWithinPartitions("centre", "node").mapInArrow(compare, _GRAPH)
+    met = visits.repartition("centre", "part").sortWithinPartitions("centre", "part", "node").mapInArrow(compare, _GRAPH)
     return _merged(graph.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False))).unionAll(met))
 
 

@@ -64,3 +64,23 @@ def test_recall_over_many_leaves(spark, monkeypatch):
     want = {(q, i) for q in range(0, len(rows), 40) for _, i in exact(ids, rows, q)}
     recall = len(want & {(r.query_id, r.id) for r in found}) / len(want)
     assert recall > 0.95, recall
+
+
+def test_crowd_around_one_vector_is_dealt_out(spark, monkeypatch):
+    # Made-up graph: 300 vectors that all point to vector 0 only. They must find each other in several tasks.
+    monkeypatch.setattr(neighbours, "_CROWD", 50)
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.standard_normal(8).astype(np.float16).tobytes(), [0] if i else [], [-1.0] if i else [], [True] if i else []) for i in range(301)]
+    plans = []
+    merged = neighbours._merged
+    monkeypatch.setattr(neighbours, "_merged", lambda rows: plans.append(rows) or merged(rows))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        better = neighbours._descend(spark.createDataFrame(rows, neighbours._GRAPH)).collect()
+        told = plans[0].where("packed IS NULL").select("node", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sum(len(r.others) for r in better) > 10 * 300
+    assert len({r.task for r in told}) > 1
