@@ -26,13 +26,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of every group of near copies.
 
-    Of rows that repeat an id and its text one stays; documents without an id all stay.
+    Of rows that repeat an id and its text one stays; documents without an id all stay. The ids to
+    keep are nearly as many as the documents, so they are joined by sort-merge and not broadcast.
     """
     groups = simhash.near_duplicates(docs, words=3, max_distance=2)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     code, before = _unused(docs, "code"), _unused(docs, "before")
     same_id = Window.partitionBy("doc_id").orderBy(code)
-    kept = (docs.join(first, "doc_id", "left_semi").withColumn(code, F.xxhash64("text"))
+    kept = (docs.hint("merge").join(first, "doc_id", "left_semi").withColumn(code, F.xxhash64("text"))
             .withColumn(before, F.lag(code).over(same_id)).where(F.col(before).isNull() | (F.col(before) != F.col(code))))
     return kept.select(*docs.columns).unionAll(docs.where("doc_id IS NULL"))
 

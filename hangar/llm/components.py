@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from hangar.session import checkpoint_root
 
 
+def star(pairs: DataFrame) -> DataFrame:
+    """Of rows (node, other): every row with ``least``, the smallest of its node's neighbourhood.
+
+    A graph has about as many nodes as links, so its nodes are joined by sort-merge and never
+    broadcast: Spark's driver would have to hold them.
+    """
+    least = pairs.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+    return pairs.hint("merge").join(least, "node")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected ``links`` (a, b): component is the
     smallest node that can be reached.
@@ -15,16 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round turns every node's neighbourhood into a star around its smallest member, first
     towards larger neighbours, then towards smaller ones, until nothing changes; the number of
     rounds grows with the logarithm of the longest chain. Minima are pre-aggregated before the
-    shuffle and joined back, so a node with very many neighbours never sits in one task. Every
-    round is checkpointed in the shared folder.
+    shuffle and joined back; adaptive execution splits that join where a node has very many
+    neighbours. Every round is checkpointed in the shared folder.
     """
     checkpoint_root(links.sparkSession)
 
-    def star(pairs: DataFrame) -> DataFrame:
-        """Of rows (node, other): links (other, smallest of the node's neighbourhood)."""
-        least = pairs.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
-        return pairs.join(least, "node")
-
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     edges = edges.checkpoint()
     state = None

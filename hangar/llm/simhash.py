@@ -134,12 +134,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     ``component_id`` is the smallest key reachable over links between fingerprints that differ in
     at most ``max_distance`` bits. Equal fingerprints are linked, those of empty and null texts
     (zero) included. Repeated rows are kept; a group with null keys only has a null component.
+
+    Every table here grows with ``docs``, so all joins are sort-merge joins: a broadcast would collect
+    one side in Spark's driver.
     """
     checkpoint_root(docs.sparkSession)
     found = fingerprints(docs, text, key, words).checkpoint()
     values = found.groupBy("fingerprint").agg(F.min(key).alias("least"))
     roots = connected_components(near_links(values, max_distance)).toDF("fingerprint", "root")
-    rooted = values.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = values.hint("merge").join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id")
-    return found.join(groups, "fingerprint").select(key, "fingerprint", "component_id")
+    groups = rooted.hint("merge").join(least, "root").select("fingerprint", "component_id")
+    return found.hint("merge").join(groups, "fingerprint").select(key, "fingerprint", "component_id")

@@ -32,6 +32,12 @@ def test_one_of_near_copies_stays(spark, documents):
     assert kept == sorted([(3, WORDS), (7, "something else entirely is written here today"), (0, WORDS)], key=str)
 
 
+def test_ids_to_keep_never_pass_through_the_driver(spark, documents):
+    kept = pipeline.keep_one_of_near_copies(spark, documents([(1, WORDS), (2, WORDS), (3, "another text")]), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_passages_go_without_broken_characters(spark, documents):
     passage = "".join(chr(0x4E00 + 37 * i % 3000) for i in range(60))
     docs = documents([(1, "A � " + passage + " end"), (2, "B � ü" + passage + "ü more"), (3, None), (4, "")])

@@ -4,7 +4,7 @@ import re
 import xxhash
 
 from hangar.llm import simhash
-from hangar.llm.components import connected_components
+from hangar.llm.components import connected_components, star
 
 
 def slow_fingerprint(text):
@@ -64,6 +64,14 @@ def test_variants_never_pass_through_the_driver(spark):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_groups_never_pass_through_the_driver(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat('some text about number ', id DIV 2) AS text")
+    pairs = spark.range(60).selectExpr("id AS node", "id DIV 2 AS other")
+    for found in (simhash.near_duplicates(docs), star(pairs)):
+        assert len(found.collect()) == 60
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documents_with_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(400))
     rows = [(5, long, 1), (3, long + " end", 1), (9, None, 1), (8, "", 1), (4, "alone here", 1), (4, "alone here", 1), (None, long, 1)]
